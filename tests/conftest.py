@@ -3,6 +3,7 @@ the Parquet tables, and an order-insensitive result comparison."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -65,6 +66,8 @@ def duck(sf_dir):
 def _norm(v, digits=6):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
