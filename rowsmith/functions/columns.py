@@ -67,12 +67,12 @@ def positive_int_tokens(text: Column) -> Column:
 
     Returns ``array<int>`` when every token is a run of decimal digits whose
     value lies in 1..2147483647, and null otherwise (including empty text).
+    Tokens are checked one at a time: a single pattern over the whole line
+    would recurse once per token in the JVM's regex engine, which overflows
+    the stack on visits thousands of pages long.
     """
     trimmed = strip_ws(text)
     tokens = F.split(trimmed, " +")
-    ints = F.transform(tokens, lambda t: t.try_cast("int"))
-    ok = (
-        trimmed.rlike(r"^[0-9]+( +[0-9]+)*$")
-        & F.forall(ints, lambda x: x.isNotNull() & (x >= 1))
-    )
+    ints = F.transform(tokens, lambda t: F.when(t.rlike("^[0-9]+$"), t.try_cast("int")))
+    ok = (trimmed != F.lit("")) & F.forall(ints, lambda x: x.isNotNull() & (x >= 1))
     return F.when(ok, ints)

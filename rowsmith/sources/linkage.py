@@ -76,7 +76,7 @@ def tag_linkage_lines(lines: DataFrame) -> DataFrame:
     checks, values = [], []
     for name, kind in FIELDS:
         pos = F.array_position(F.col("_names"), name)
-        text = F.when(pos > 0, F.element_at("_f", pos.cast("int")))
+        text = F.when(pos > 0, F.try_element_at("_f", pos.cast("int")))
         ok, val = _typed(text, kind)
         checks.append(ok & (pos > 0))
         values.append((name, val))
