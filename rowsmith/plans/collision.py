@@ -106,9 +106,10 @@ def collision_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(out: JobOutput, lines: DataFrame):
-    tagged = tag_collision_lines(lines)
+    # Copies are identical lines: drop them before parsing.
+    tagged = tag_collision_lines(lines.dropDuplicates(KEY))
     status = F.when(F.col("is_valid"), F.lit(VALID)).otherwise(F.lit(INVALID))
-    ing = ingest(out, "collision_rows", tagged, status, KEY, ["label", "features"], dedupe=True)
+    ing = ingest(out, "collision_rows", tagged, status, KEY, ["label", "features"], dedupe=False)
     out.write("quarantine", ing.quarantine)
     return ing
 

@@ -217,9 +217,11 @@ def sensor_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(out: JobOutput, lines: DataFrame):
-    tagged = tag_sensor_lines(lines)
+    # Copies are identical lines, so they are dropped before parsing: the
+    # shuffle then carries the raw text only, and parsing runs once per line.
+    tagged = tag_sensor_lines(lines.dropDuplicates(KEY))
     status = F.when(F.col("is_valid"), F.lit(VALID)).otherwise(F.lit(INVALID))
-    return ingest(out, "sensor_rows", tagged, status, KEY, VALUE_COLUMNS, dedupe=True)
+    return ingest(out, "sensor_rows", tagged, status, KEY, VALUE_COLUMNS, dedupe=False)
 
 
 def sensor_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:

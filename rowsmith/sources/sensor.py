@@ -49,7 +49,9 @@ _ACTIVITY_RE = r"^\S+ ([+-]?[0-9]+)"
 
 
 def _reading(tok: Column) -> Column:
-    return F.when(F.lower(tok) != F.lit("nan"), tok.cast("double"))
+    # A validated token casts to a double, NaN in any letter case included;
+    # NaN then becomes null.
+    return F.nanvl(tok.cast("double"), F.lit(None).cast("double"))
 
 
 def _shaped(lines: DataFrame) -> DataFrame:
@@ -69,23 +71,22 @@ def _shaped(lines: DataFrame) -> DataFrame:
     return text.select("*", ok.alias("is_valid"))
 
 
-def _typed(guard: Column | None) -> list[Column]:
-    toks = F.split(F.col("_t"), " ")
-
-    def g(c: Column) -> Column:
-        return c if guard is None else F.when(guard, c)
-
-    cols = [g(F.regexp_extract(F.col("_t"), _ACTIVITY_RE, 1).cast("int")).alias("activityId")]
+def _typed(shaped: DataFrame, keep: list[str]) -> DataFrame:
+    """The 41 typed columns, read from the token array. The array is null
+    on invalid lines, so every column is null there without a per-column
+    guard, and each column stays a small expression."""
+    toks = shaped.select(*keep, F.when(F.col("is_valid"), F.split(F.col("_t"), " ")).alias("_tk"))
+    tk = F.col("_tk")
+    cols = [tk.getItem(1).cast("double").cast("int").alias("activityId")]
     for pos, name in KEPT[1:]:
-        cols.append(g(_reading(toks.getItem(pos))).alias(name))
-    return cols
+        cols.append(_reading(tk.getItem(pos)).alias(name))
+    return toks.select(*keep, *cols)
 
 
 def tag_sensor_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``is_valid`` and the 41 typed columns (null when the
     line is invalid)."""
-    shaped = _shaped(lines)
-    return shaped.select("file_name", "line_no", "value", "is_valid", *_typed(F.col("is_valid")))
+    return _typed(_shaped(lines), ["file_name", "line_no", "value", "is_valid"])
 
 
 def parse_sensor_lines(lines: DataFrame) -> DataFrame:
@@ -95,8 +96,7 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     delivered twice counts once. Downstream column pruning reaches through
     the de-duplication, so a query that needs three columns shuffles three.
     """
-    valid = _shaped(lines).where("is_valid")
-    return valid.select(*KEY, *_typed(None)).dropDuplicates(KEY)
+    return _typed(_shaped(lines).where("is_valid"), KEY).dropDuplicates(KEY)
 
 
 def sensor_quarantine(lines: DataFrame) -> DataFrame:
