@@ -33,23 +33,22 @@ def with_row_index(
     blocked = df.withColumn("_blk", F.floor(F.col(seq_col) / F.lit(block_rows)))
     ranked = blocked.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(seq_col))
-    )
-    # The per-block sizes come from the ranked rows themselves, so the block
-    # shuffle is computed once and reused by both sides of the join below.
-    sizes = ranked.groupBy(*keys).agg(F.max("_rn").alias("_n"))
+    ).withColumn("_bk", F.struct(*keys))
+    # The per-block sizes come from the ranked rows themselves, and the join
+    # key is a non-nullable struct, so both sides of the join share one plan
+    # below it and the block shuffle is computed once and reused.
+    sizes = ranked.groupBy("_bk").agg(F.max("_rn").alias("_n"))
     offsets = sizes.withColumn(
         "_off",
         F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_n").over(Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
     ).drop("_n")
     return (
-        ranked.join(offsets, keys)
+        ranked.join(offsets, "_bk")
         .withColumn(name, (F.col("_off") + F.col("_rn") - 1).cast("bigint"))
-        .drop("_blk", "_rn", "_off")
+        .drop("_blk", "_rn", "_off", "_bk")
     )
 
 
