@@ -32,8 +32,9 @@ END = "</w>"
 #: What the pre-tokenizer keeps of a normalised text: contractions, runs of
 #: letters, single digits and runs of other characters.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Chunks kept in a worker's memory before it starts afresh.
-MEMO_CHUNKS = 400_000
+#: Words kept in a worker's memory before it starts afresh.
+MEMO_WORDS = 400_000
+MEMO_ARCS = 500_000
 #: Characters of text that one output batch covers, at least one document.
 BATCH_CHARS = 2_000_000
 
@@ -56,12 +57,17 @@ class MergeAutomaton:
         self.entry: dict[str, int] = {}  # the same when the token was made
         self.cut: dict[tuple[str, str], int] = {}  # state in which an arc went missing
         self.made: dict[str, tuple[int, str]] = {}  # token: its merge's state and first part
+        #: The arc table, filled as arcs are asked for.
         self.arcs: dict[tuple[int, str], bool] = {}
         for first, second in merges:
             self._add_gadget(first, second)
         #: Labels that some path has: the byte symbols and what merges make.
         self.labels = {t for t in vocab if t in self.made or len(t.removesuffix(END)) == 1}
-        self.longest = max(map(len, self.labels), default=1)
+        #: Length of the longest label that starts with two given symbols.
+        self.reach: dict[str, int] = {}
+        for label in self.labels:
+            plain = label.removesuffix(END)
+            self.reach[plain[:2]] = max(self.reach.get(plain[:2], 1), len(plain))
 
     def _add_gadget(self, first: str, second: str) -> None:
         before = self.after.get(first, 0)
@@ -91,33 +97,31 @@ class MergeAutomaton:
                 return True
             until, token = self.made[token]
 
-    def allows(self, state: int, token: str) -> bool:
-        """The arc table, filled as arcs are asked for."""
-        known = self.arcs.get((state, token))
-        if known is None:
-            if len(self.arcs) > 2_000_000:
-                self.arcs.clear()
-            known = self.arcs[state, token] = self._has_arc(state, token)
-        return known
-
     def path(self, word: str) -> list[str]:
         """Labels of the accepted path that spells ``word`` and a word end.
 
         Longest labels are tried first. A position is given up once: the path
         to it is unique, so no other path can do better from there.
         """
-        size, known, after = len(word), self.labels, self.after
+        size, known, after, arcs, reach = len(word), self.labels, self.after, self.arcs, self.reach
+        if len(arcs) > MEMO_ARCS:
+            arcs.clear()
         labels: list[str] = []
         starts: list[int] = []
         at, state, dead = 0, 0, set()
         stop = size
         while at < size:
             found = ""
-            for end in range(min(stop, at + self.longest), at, -1):
+            for end in range(min(stop, at + reach.get(word[at : at + 2], 1)), at, -1):
                 if end in dead:
                     continue
                 label = word[at:end] if end < size else word[at:] + END
-                if label in known and self.allows(state, label):
+                if label not in known:
+                    continue
+                arc = arcs.get((state, label))
+                if arc is None:
+                    arc = arcs[state, label] = self._has_arc(state, label)
+                if arc:
                     found = label
                     break
             if found:
@@ -135,11 +139,7 @@ class MergeAutomaton:
 
 
 class WordEncoder:
-    """Encodes texts chunk by chunk; a chunk is what stands between spaces.
-
-    White space always ends a word and never combines with a character, so
-    chunks are independent, and frequent ones are encoded once.
-    """
+    """Splits texts into words and encodes each; frequent words are kept."""
 
     def __init__(self, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as f:
@@ -148,41 +148,40 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.vocab = model["vocab"]
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        # A word's last symbol carries the end mark, so END never starts a part.
         self.automaton = MergeAutomaton(self.vocab, pairs)
         self.symbols = byte_symbols()
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.ids: dict[str, bytes] = {}
         self.labels: dict[str, str] = {}
 
-    def _chunk(self, chunk: str) -> None:
-        labels: list[str] = []
-        ids: list[int] = []
-        for part in self.specials.split(chunk) if self.specials else [chunk]:
-            if part in self.special:
-                labels.append(part)
-                ids.append(self.special[part])
-                continue
-            # Lower case letter by letter: a sigma at a word's end is no exception.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in WORDS.findall(plain):
-                path = self.automaton.path(word.encode().decode("latin-1").translate(self.symbols))
-                labels += path
-                ids += [self.vocab[x] for x in path]
-        self.ids[chunk] = np.array(ids, "<i4").tobytes()
-        self.labels[chunk] = " ".join(labels)
+    def _keep(self, word: str, labels: list[str], ids: list[int]) -> None:
+        self.ids[word] = np.array(ids, "<i4").tobytes()
+        self.labels[word] = " ".join(labels)
+
+    def _words(self, text: str) -> list[str]:
+        # Lower case letter by letter: a sigma at a word's end is no exception.
+        return WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Token ids as little-endian 32-bit integers, and the decoded text:
         the labels of all arcs, joined by spaces."""
-        chunks = text.split(" ")
-        if len(self.ids) > MEMO_CHUNKS:
+        if len(self.ids) > MEMO_WORDS:
             self.ids.clear()
             self.labels.clear()
-        for chunk in set(chunks).difference(self.ids):
-            self._chunk(chunk)
-        ids = b"".join(map(self.ids.__getitem__, chunks))
-        return ids, " ".join(filter(None, map(self.labels.__getitem__, chunks)))
+        if any(x in text for x in self.special):
+            words = []
+            for part in self.specials.split(text):
+                if part in self.special:
+                    self._keep(part, [part], [self.special[part]])
+                    words.append(part)
+                else:
+                    words += self._words(part)
+        else:
+            words = self._words(text)
+        for word in set(words).difference(self.ids):
+            labels = self.automaton.path(word.encode().decode("latin-1").translate(self.symbols))
+            self._keep(word, labels, [self.vocab[x] for x in labels])
+        return b"".join(map(self.ids.__getitem__, words)), " ".join(map(self.labels.__getitem__, words))
 
 
 _encoders: dict[str, WordEncoder] = {}
