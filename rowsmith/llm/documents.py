@@ -28,16 +28,21 @@ def row_key() -> Column:
     return F.struct("doc", F.xxhash64("text").alias("h"))
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path below the session's ``spark.checkpoint.dir``, which all
+    executors share."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    return f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written below the session's ``spark.checkpoint.dir`` and read back.
 
     This cuts its lineage: a lost executor costs a read of shared files, and
     values that depend on how rows were dealt out can't change any more.
     """
-    spark = df.sparkSession
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
