@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.documents import keyed_text, row_key, table
+from rowsmith.llm.documents import row_key, table
 
 WINDOW_LINES = 3
 
 
 def remove_repeated_windows(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_LINES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_LINES, carry: str | None = None
 ) -> DataFrame:
     """Cut every line that a later occurrence of a window covers.
 
@@ -26,9 +26,14 @@ def remove_repeated_windows(
     lines than a window are never changed; a null text counts as empty.
 
     Returns one row per document: ``doc``, ``n_lines``, ``removed`` (sorted
-    numbers of the cut lines, from 0) and the remaining ``text``.
+    numbers of the cut lines, from 0) and the remaining ``text``. The column
+    named by ``carry`` is passed on as ``carried``.
     """
-    rows = keyed_text(docs, id_col, text_col).withColumn("key", row_key())
+    rows = docs.select(
+        F.col(id_col).alias("doc"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        (F.col(carry) if carry else F.lit(None).cast("int")).alias("carried"),
+    ).withColumn("key", row_key())
     lines = F.split("text", "\n")
     parts = rows.select("key", F.transform(lines, lambda x: F.trim(x)).alias("lines")).where(F.size("lines") >= window)
     windows = parts.select(
@@ -54,7 +59,7 @@ def remove_repeated_windows(
     removed = F.coalesce(F.array_sort(F.array_distinct(F.flatten(spread))), F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
     return (
-        rows.select(F.col("key.doc").alias("doc"), "text", lines.alias("lines"), removed.alias("removed"))
+        rows.select(F.col("key.doc").alias("doc"), "carried", "text", lines.alias("lines"), removed.alias("removed"))
         .select(
             "doc",
             F.size("lines").cast("long").alias("n_lines"),
@@ -62,6 +67,7 @@ def remove_repeated_windows(
             F.when(F.size("removed") == 0, F.col("text"))
             .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
             .alias("text"),
+            *(["carried"] if carry else []),
         )
     )
 
