@@ -30,7 +30,7 @@ LENGTH, GRAM = 50, 20
 SPAN = LENGTH - GRAM + 1  # pieces that a string has
 #: Bytes of text that are worked on at a time, at least one document, and bytes
 #: of text for each task that compares anchors or segments.
-SLAB_BYTES, TASK_BYTES = 4 << 20, 48 << 20
+SLAB_BYTES, TASK_BYTES = 1 << 20, 24 << 20
 PLACE_BITS = np.uint64(28)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
