@@ -145,26 +145,15 @@ def string_kinds(levels: DataFrame, max_levels: int = 10_000, max_ratio: float =
     return levels.withColumn("kind", F.when(cat, "categorical").otherwise("text"))
 
 
-def approx_levels(
-    df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """``column_name, n_levels_approx``: HyperLogLog++ distinct counts of
-    string columns in one scan. Columns whose estimate is below
-    ``exact_below`` are recounted exactly (cheap: few distinct values), so
-    small counts are exact."""
+def approx_levels(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """``column_name, n_levels_approx``: distinct counts of string columns
+    from theta sketches, in one scan. Counts that fit in a sketch of 2^14
+    entries are exact; larger ones have a standard error below 1%."""
     cols = cols if cols is not None else string_columns(df)
-    wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)])
-    approx = rows_of(
-        wide, [[("column_name", F.lit(c)), ("n_levels_approx", F.col(f"_d{i}"))] for i, c in enumerate(cols)]
+    counts = [F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), 14)).alias(f"_d{i}") for i, c in enumerate(cols)]
+    return rows_of(
+        df.agg(*counts), [[("column_name", F.lit(c)), ("n_levels_approx", F.col(f"_d{i}"))] for i, c in enumerate(cols)]
     ).where(F.col("n_levels_approx") > 0)
-    small = [r["column_name"] for r in approx.where(F.col("n_levels_approx") < exact_below).collect()]
-    if not small:
-        return approx
-    exact = string_levels(df, small).select("column_name", F.col("n_levels").alias("_exact"))
-    return (
-        approx.join(exact, "column_name", "left")
-        .select("column_name", F.coalesce("_exact", "n_levels_approx").cast("bigint").alias("n_levels_approx"))
-    )
 
 
 def schema_table(df: DataFrame) -> list[tuple[int, str, str, bool]]:

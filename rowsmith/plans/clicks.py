@@ -7,7 +7,7 @@ Each query takes ``(spark, data_dir)``; ``data_dir`` holds
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.operators import patterns as P
@@ -137,3 +137,13 @@ def click_pattern_mining(spark: SparkSession, data_dir: str, out: JobOutput | No
     )
     stored = out.write("sequence_patterns", mined_sequences(v))
     return P.format_patterns(stored)
+
+
+def click_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``from_page, to_page, n, pct``: steps between neighbouring pages of a
+    visit; the share is of all steps that leave the first page."""
+    items = F.col("items")
+    steps = F.arrays_zip(F.slice(items, 1, F.size(items) - 1).alias("a"), F.slice(items, 2, F.size(items) - 1).alias("b"))
+    pairs = visits(spark, data_dir).where(F.size(items) > 1).select(F.inline(steps).alias("from_page", "to_page"))
+    counts = pairs.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("pct", 100 * F.col("n") / F.sum("n").over(Window.partitionBy("from_page")))

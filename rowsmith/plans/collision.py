@@ -362,3 +362,15 @@ def collision_network_training(spark: SparkSession, data_dir: str) -> DataFrame:
     both = ((F.col("_tp") + F.col("_fn")) > 0) & ((F.col("_tn") + F.col("_fp")) > 0)
     auc = F.when(both, (F.col("_tp") / (F.col("_tp") + F.col("_fn")) + F.col("_tn") / (F.col("_tn") + F.col("_fp"))) / 2)
     return q.select("split", "n_rows", (F.col("_wrong") / F.col("n_rows")).alias("error"), auc.alias("auc"))
+
+
+def collision_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone separates the classes."""
+    rows = collision_rows(spark, data_dir).select("label", F.posexplode("features").alias("pos", "score"))
+    return metrics.roc_auc(rows, "pos")
+
+
+def collision_feature_label_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``label, pos, n_rows, mean`` of every feature per class."""
+    rows = collision_rows(spark, data_dir).select("label", F.posexplode("features").alias("pos", "value"))
+    return rows.groupBy("label", "pos").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("value").alias("mean"))

@@ -3,6 +3,9 @@ ingest that writes accepted rows and quarantined lines together."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,20 @@ class JobOutput:
         self.schemas[name] = df.schema
         return self.read(name)
 
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name`` of an earlier run of this job, or else a new one.
+
+        Each try writes a folder of its own below the table's, so a run that
+        was stopped half-way leaves nothing that a later one would read.
+        """
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/_SUCCESS")
+        files = hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = sorted(f.getPath().getParent().toString() for f in files.globStatus(hadoop) or [])
+        if found:
+            self.tables[name] = found[0]
+            return self.spark.read.parquet(found[0])
+        return self.write(f"{name}/{uuid.uuid4().hex}", build())
+
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read
         if name in self.schemas:

@@ -9,7 +9,7 @@ count once; null, and NaN in double columns, are missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -129,3 +129,12 @@ def loan_column_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     out.write("model_table", model_columns(df, triaged))
     return triaged
 
+
+
+def loan_status_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``grade, loan_status, n_loans, pct``: the share is of the grade's loans.
+    Rows with one id are copies, so only three columns are compared."""
+    one = read_table(spark, data_dir, "loan_records").select("id", "grade", "loan_status").distinct()
+    counts = one.groupBy("grade", "loan_status").agg(F.count(F.lit(1)).alias("n_loans"))
+    share = 100 * F.col("n_loans") / F.sum("n_loans").over(Window.partitionBy("grade"))
+    return counts.withColumn("pct", share)

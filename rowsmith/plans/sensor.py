@@ -8,7 +8,7 @@ value``) and ``activity_names.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.operators.ordering import with_row_index
@@ -32,10 +32,6 @@ def sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_sensor_lines(read_table(spark, data_dir, "sensor_lines"))
 
 
-def activity_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "activity_names")
-
-
 # ---------------------------------------------------------------- operators
 
 
@@ -197,17 +193,65 @@ def integer_center(rows: DataFrame, col: str = "hr") -> DataFrame:
 
 
 def approx_median(rows: DataFrame, col: str = "hr", accuracy: int = 10_000) -> DataFrame:
-    """``n_values, median_hr_approx`` with rank error about n / accuracy."""
-    v = F.col(col).cast("bigint")
+    """``n_values, median_hr_approx``: the upper median, with a rank error of
+    about n / accuracy (the lower median of the negated values, negated)."""
+    v = -F.col(col).cast("bigint")
     return rows.where(F.col(col).isNotNull()).agg(
         F.count(F.lit(1)).alias("n_values"),
-        F.percentile_approx(v, 0.5, accuracy).cast("int").alias("median_hr_approx"),
+        (-F.percentile_approx(v, 0.5, accuracy)).cast("int").alias("median_hr_approx"),
+    )
+
+
+def activity_segments(rows: DataFrame, block_lines: int = 1 << 20) -> DataFrame:
+    """Longest runs of rows with one activity in each file: ``file_name,
+    start_line, end_line, activity_id, n_rows, n_missing, pct``.
+
+    Changes of activity are counted within blocks of lines and shifted by the
+    changes in earlier blocks, so a long recording is spread over many tasks.
+    """
+    rows = rows.select(*KEY, F.col("activityId").alias("activity_id"), missing_count(VALUE_COLUMNS).alias("n_missing"))
+    rows = rows.withColumn("_block", F.floor(F.col("line_no") / block_lines))
+    inside = Window.partitionBy("file_name", "_block").orderBy("line_no")
+    changed = (~F.col("activity_id").eqNullSafe(F.lag("activity_id").over(inside))).cast("long")
+    rows = rows.withColumn("_new", F.when(F.row_number().over(inside) == 1, 0).otherwise(changed))
+    rows = rows.withColumn("_run", F.sum("_new").over(inside))
+    edges = rows.groupBy("file_name", "_block").agg(
+        F.sum("_new").alias("_changes"),
+        F.min_by("activity_id", "line_no").alias("_first"),
+        F.max_by("activity_id", "line_no").alias("_last"),
+    )
+    order = Window.partitionBy("file_name").orderBy("_block")
+    starts_new = (~F.col("_first").eqNullSafe(F.lag("_last").over(order))).cast("long")
+    edges = edges.withColumn("_starts", starts_new)
+    edges = edges.withColumn("_shift", F.sum(F.col("_starts") + F.col("_changes")).over(order) - F.col("_changes"))
+    joined = rows.join(edges.select("file_name", "_block", "_shift"), ["file_name", "_block"])
+    return (
+        joined.groupBy("file_name", (F.col("_run") + F.col("_shift")).alias("_segment"), "activity_id")
+        .agg(
+            F.min("line_no").alias("start_line"),
+            F.max("line_no").alias("end_line"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum("n_missing").cast("bigint").alias("n_missing"),
+        )
+        .select(
+            "file_name",
+            "start_line",
+            "end_line",
+            "activity_id",
+            "n_rows",
+            "n_missing",
+            (100 * F.col("n_missing") / (len(VALUE_COLUMNS) * F.col("n_rows"))).alias("pct"),
+        )
     )
 
 
 # ------------------------------------------------------------------ queries
 
 
+def sensor_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_segments(sensor_rows(spark, data_dir))
+
+
 def sensor_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw lines into 41 typed value columns; invalid lines go to a
     quarantine table (file, line number, raw text) in the same pass."""

@@ -6,7 +6,9 @@ Each query takes ``(spark, data_dir)``; ``data_dir`` holds
 ``stream_lines.parquet`` (``message_id, arrived_at, value``), streamed as a
 file source, and ``click_lines.parquet`` for the patterns. By default the
 stream runs until all available input is processed; ``processing_time``
-keeps it running on a fixed trigger instead.
+keeps it running on a fixed trigger instead. ``source`` replaces the file
+source by another stream with the same columns. ``out`` names the folder of a
+job's tables and progress: pass the same one again to resume.
 """
 
 from __future__ import annotations
@@ -48,27 +50,40 @@ VERDICT_SCHEMA = StructType(
 )
 
 
-def _messages(spark: SparkSession, data_dir: str, dedupe_horizon: str | None = None) -> DataFrame:
-    return S.with_verdict(S.distinct_messages(stream_table(spark, data_dir, "stream_lines"), dedupe_horizon))
+def _messages(spark: SparkSession, data_dir: str, source: DataFrame | None) -> DataFrame:
+    lines = stream_table(spark, data_dir, "stream_lines") if source is None else source
+    return S.with_verdict(S.distinct_messages(lines))
 
 
-def stored_patterns(spark: SparkSession, data_dir: str, out: JobOutput):
-    """Mine the click logs once and store the pattern keys; returns the
-    stored table and whether it is small enough to broadcast (its row count
-    is checked, not assumed)."""
-    keys = out.write("pattern_keys", S.pattern_table(mined_sequences(visits(spark, data_dir))))
-    return keys, keys.count() <= S.BROADCAST_PATTERN_ROWS
+def stored_patterns(spark: SparkSession, data_dir: str, out: JobOutput) -> DataFrame:
+    """Keys of the patterns mined from the click logs. They are mined and
+    stored before the stream first starts; a restart reads them again."""
+    return out.once("pattern_keys", lambda: S.pattern_table(mined_sequences(visits(spark, data_dir))))
 
 
-def stream_line_intake(spark: SparkSession, data_dir: str, processing_time: str | None = None) -> DataFrame:
-    out = JobOutput(spark, "stream_line_intake")
-    msgs = _messages(spark, data_dir).select("message_id", "arrived_at", "value", "is_valid")
+def stream_line_intake(
+    spark: SparkSession,
+    data_dir: str,
+    processing_time: str | None = None,
+    out: JobOutput | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Every message once, with its verdict, as table ``messages``."""
+    out = out or JobOutput(spark, "stream_line_intake")
+    msgs = _messages(spark, data_dir, source).select("message_id", "arrived_at", "value", "is_valid")
     S.write_stream(msgs, out.path("messages"), out.path("_checkpoint"), processing_time).awaitTermination()
     return spark.read.schema(msgs.schema).parquet(out.path("messages"))
 
 
-def stream_sequence_parse(spark: SparkSession, data_dir: str, processing_time: str | None = None) -> DataFrame:
-    out = JobOutput(spark, "stream_sequence_parse")
+def stream_sequence_parse(
+    spark: SparkSession,
+    data_dir: str,
+    processing_time: str | None = None,
+    out: JobOutput | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Valid messages as sequences (``parsed``), the others in ``quarantine``."""
+    out = out or JobOutput(spark, "stream_sequence_parse")
     parsed_root, quarantine_root = out.path("parsed"), out.path("quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -81,15 +96,23 @@ def stream_sequence_parse(spark: SparkSession, data_dir: str, processing_time: s
         S.write_batch(batch.where(~F.col("is_valid")).select("message_id", "value"), quarantine_root, batch_id)
         batch.unpersist()
 
-    S.for_each_batch(_messages(spark, data_dir), handle, out.path("_checkpoint"), processing_time).awaitTermination()
+    messages = _messages(spark, data_dir, source)
+    S.for_each_batch(messages, handle, out.path("_checkpoint"), processing_time).awaitTermination()
     return S.read_batches(spark, parsed_root, PARSED_SCHEMA).select(*PARSED_SCHEMA.names)
 
 
-def stream_frequent_flags(spark: SparkSession, data_dir: str, processing_time: str | None = None) -> DataFrame:
-    out = JobOutput(spark, "stream_frequent_flags")
-    keys, small = stored_patterns(spark, data_dir, out)
-    valid = _messages(spark, data_dir).where("is_valid")
-    flagged = S.flag_frequent(valid, keys, small).select("message_id", "is_frequent")
+def stream_frequent_flags(
+    spark: SparkSession,
+    data_dir: str,
+    processing_time: str | None = None,
+    out: JobOutput | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Whether each valid message is a frequent pattern, as table ``flags``."""
+    out = out or JobOutput(spark, "stream_frequent_flags")
+    keys = stored_patterns(spark, data_dir, out)
+    valid = _messages(spark, data_dir, source).where("is_valid")
+    flagged = S.flag_frequent(valid, keys).select("message_id", "is_frequent")
     S.write_stream(flagged, out.path("flags"), out.path("_checkpoint"), processing_time).awaitTermination()
     return spark.read.schema(flagged.schema).parquet(out.path("flags"))
 
@@ -99,18 +122,19 @@ def stream_sequence_flagging(
     data_dir: str,
     processing_time: str | None = None,
     out: JobOutput | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """The whole streaming job: patterns mined and stored before the stream
-    starts; each micro-batch appends verdicts and quarantines invalid
-    messages, idempotently per batch; progress is checkpointed so a restart
-    with the same ``out`` resumes without loss or repeats."""
+    starts; each micro-batch appends ``verdicts`` and puts invalid messages in
+    ``quarantine``, idempotently per batch; progress is checkpointed so a
+    restart with the same output folder resumes without loss or repeats."""
     out = out or JobOutput(spark, "stream_sequence_flagging")
-    keys, small = stored_patterns(spark, data_dir, out)
+    keys = stored_patterns(spark, data_dir, out)
     verdict_root, quarantine_root = out.path("verdicts"), out.path("quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        flagged = S.flag_frequent(batch.where("is_valid"), keys, small)
+        flagged = S.flag_frequent(batch.where("is_valid"), keys)
         S.write_batch(
             flagged.select("message_id", "arrived_at", S.sequence_text("items").alias("sequence"), "is_frequent"),
             verdict_root,
@@ -119,5 +143,37 @@ def stream_sequence_flagging(
         S.write_batch(batch.where(~F.col("is_valid")).select("message_id", "value"), quarantine_root, batch_id)
         batch.unpersist()
 
-    S.for_each_batch(_messages(spark, data_dir), handle, out.path("_checkpoint"), processing_time).awaitTermination()
+    messages = _messages(spark, data_dir, source)
+    S.for_each_batch(messages, handle, out.path("_checkpoint"), processing_time).awaitTermination()
     return S.read_batches(spark, verdict_root, VERDICT_SCHEMA).select(*VERDICT_SCHEMA.names)
+
+
+def stream_hourly_flag_rates(
+    spark: SparkSession,
+    data_dir: str,
+    processing_time: str | None = None,
+    out: JobOutput | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Messages, valid ones and frequent ones for each UTC hour of arrival.
+
+    The stream writes one row per message (``hourly_input``); hours are
+    counted from that table, so late messages still reach their hour.
+    """
+    out = out or JobOutput(spark, "stream_hourly_flag_rates")
+    keys = stored_patterns(spark, data_dir, out)
+    flagged = S.flag_frequent(_messages(spark, data_dir, source), keys).select("arrived_at", "is_valid", "is_frequent")
+    S.write_stream(flagged, out.path("hourly_input"), out.path("_checkpoint"), processing_time).awaitTermination()
+    # Seconds since the epoch start every hour at a multiple of 3600 in UTC.
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("arrived_at") / 3_600_000_000) * 3600)
+    return (
+        spark.read.schema(flagged.schema)
+        .parquet(out.path("hourly_input"))
+        .groupBy(hour.alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n_messages"),
+            F.count_if("is_valid").alias("n_valid"),
+            F.count_if("is_frequent").alias("n_frequent"),
+        )
+        .withColumn("pct", F.when(F.col("n_valid") > 0, 100 * F.col("n_frequent") / F.col("n_valid")))
+    )

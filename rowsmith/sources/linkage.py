@@ -57,6 +57,9 @@ def _typed(text: Column, kind: str) -> tuple[Column, Column]:
     return F.coalesce(ok, F.lit(False)), val
 
 
+BLOCK_LINES = 1 << 20
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """``file_name, _names``: each file's header fields, unquoted."""
     return lines.where(F.col("line_no") == 1).select(
@@ -67,7 +70,11 @@ def headers(lines: DataFrame) -> DataFrame:
 def tag_linkage_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``kind`` ('header', 'blank', 'valid', 'invalid') and
     the twelve typed fields (null unless valid)."""
-    data = lines.join(headers(lines), "file_name", "left").select(
+    # Each file's header goes to every block of its lines, so that no join key
+    # holds a whole file.
+    block = F.floor(F.col("line_no") / BLOCK_LINES)
+    blocks = lines.select("file_name", block.alias("_block")).distinct().join(headers(lines), "file_name")
+    data = lines.withColumn("_block", block).join(blocks, ["file_name", "_block"], "left").select(
         *KEY,
         "value",
         "_names",

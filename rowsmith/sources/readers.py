@@ -7,7 +7,7 @@ into tasks and prunes columns; none reads a file on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,26 +50,20 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def read_labeled_csv(lines: DataFrame) -> DataFrame:
-    """``label, features`` from headerless comma-separated numbers in a
-    ``value`` column: field 0 truncated to an integer is the label."""
-    text = strip_ws(F.col("value"))
-    ok = text.rlike(rf"^{DECIMAL_RE}(,{DECIMAL_RE})+$")
-    nums = F.transform(F.split(text, ","), lambda x: x.cast("double"))
-    return (
-        lines.where(ok)
-        .select(nums.alias("_n"))
-        .select(
-            F.col("_n")[0].cast("long").cast("double").alias("label"),
-            F.slice("_n", 2, F.size("_n") - 1).alias("features"),
-        )
+    """``label, features, bad_line`` from headerless comma-separated numbers
+    in a ``value`` column: field 0 truncated to an integer is the label. A line
+    that isn't such a row has null values and its text as ``bad_line``."""
+    fields = F.split(strip_ws(F.col("value")), ",", -1)
+    number = rf"^{DECIMAL_RE}$"
+    ok = (F.size(fields) > 1) & F.forall(fields, lambda x: x.rlike(number))
+    nums = F.when(ok, F.transform(fields, lambda x: x.try_cast("double")))
+    return lines.select(nums.alias("_n"), "value").select(
+        F.col("_n")[0].cast("long").cast("double").alias("label"),
+        F.when(F.col("_n").isNotNull(), F.slice("_n", 2, F.greatest(F.size("_n") - 1, F.lit(0)))).alias("features"),
+        F.when(F.col("_n").isNull(), F.col("value")).alias("bad_line"),
     )
 
 
-def list_databases(spark: SparkSession) -> DataFrame:
-    """The catalog's namespaces, through SQL."""
-    return spark.sql("SHOW DATABASES")
-
-
 def sql_group_count(df: DataFrame, col: str, view: str = "rows_for_count") -> DataFrame:
     """``value, cnt``: rows per value of ``col``, largest first, through a
     SQL statement over a temporary view."""
@@ -81,8 +75,32 @@ def sql_group_count(df: DataFrame, col: str, view: str = "rows_for_count") -> Da
 
 def zip_rows(left: DataFrame, right: DataFrame, group_cols: list[str], seq_col: str) -> DataFrame:
     """Pair rows by position: both sides are numbered in ``(group_cols,
-    seq_col)`` order and joined on the number."""
-    lnum = with_row_index(left, group_cols, seq_col, name="_pos")
-    rnum = with_row_index(right, group_cols, seq_col, name="_pos")
-    keep = [c for c in rnum.columns if c not in lnum.columns or c == "_pos"]
-    return lnum.join(rnum.select(*keep), "_pos").drop("_pos")
+    seq_col)`` order and joined on the number. Returns ``left`` and ``right``,
+    each a struct of all columns, so no name is lost."""
+    sides = [
+        with_row_index(df, group_cols, seq_col, name="_pos").select("_pos", F.struct(*df.columns).alias(side))
+        for df, side in ((left, "left"), (right, "right"))
+    ]
+    return sides[0].join(sides[1], "_pos").drop("_pos")
+
+
+def text_folder_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_no, value``: the numbered lines, from 1, of every text
+    file in a folder, as the parsers here take them.
+
+    Lines are numbered within each block of a file that Spark reads as one
+    task, and shifted by the lines of the blocks before, so a large file is
+    never in one task.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        "value",
+    )
+    sizes = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return lines.join(F.broadcast(blocks), ["file_name", "_block"]).select(
+        "file_name", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value"
+    )

@@ -11,6 +11,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system it names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hadoop) and files.getFileStatus(hadoop).isDirectory()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -28,7 +35,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     folder, base = os.path.split(path)
     return reader.option("pathGlobFilter", base).parquet(folder)

@@ -28,11 +28,6 @@ from pyspark.sql import functions as F
 from rowsmith.functions.columns import nested_text, one_item_sets, positive_int_tokens
 from rowsmith.operators.patterns import pattern_key
 
-# Pattern tables up to this many rows are broadcast to the flagging join;
-# larger ones are joined by shuffle.
-BROADCAST_PATTERN_ROWS = 1_000_000
-
-
 def with_verdict(messages: DataFrame) -> DataFrame:
     """Adds ``items`` (null unless valid) and ``is_valid``."""
     items = positive_int_tokens(F.col("value"))
@@ -83,12 +78,12 @@ def pattern_table(patterns: DataFrame) -> DataFrame:
     return patterns.select(F.flatten("sequence").alias("items")).select(pattern_key("items").alias("_key")).distinct()
 
 
-def flag_frequent(valid: DataFrame, keys: DataFrame, broadcast: bool) -> DataFrame:
+def flag_frequent(valid: DataFrame, keys: DataFrame) -> DataFrame:
     """Adds ``is_frequent``: the message's whole item list equals a pattern's
-    item list (containing a pattern is not enough)."""
-    right = F.broadcast(keys) if broadcast else keys
+    item list (containing a pattern is not enough). ``keys`` is a stored
+    table, so Spark knows its size and chooses the join."""
     joined = valid.withColumn("_key", pattern_key("items")).join(
-        right.withColumn("_hit", F.lit(True)), "_key", "left"
+        keys.withColumn("_hit", F.lit(True)), "_key", "left"
     )
     return joined.withColumn("is_frequent", F.coalesce(F.col("_hit"), F.lit(False))).drop("_key", "_hit")
 

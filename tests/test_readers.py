@@ -36,11 +36,32 @@ def test_lines_and_labeled(spark):
     lines = readers.read_file_lines(spark, folder)
     assert lines.count() == 4 and {r.path.endswith("b.txt") for r in lines.collect()} == {True}
     labeled = readers.read_labeled_csv(readers.read_lines(spark, f"{folder}/b.txt")).collect()
-    assert [(r.label, r.features) for r in labeled] == [(1.0, [2.5, 3.0]), (0.0, [0.1, 2.0])]
+    assert [(r.label, r.features, r.bad_line) for r in labeled] == [
+        (1.0, [2.5, 3.0], None),
+        (0.0, [0.1, 2.0], None),
+        (None, None, ""),
+        (None, None, "bad line"),
+    ]
 
 
-def test_zip_rows(spark):
+def test_zip_rows_keeps_equal_names(spark):
     left = spark.createDataFrame([("f", 3, "a"), ("f", 1, "b")], "g string, s long, x string")
-    right = spark.createDataFrame([("f", 10, "c"), ("f", 20, "d")], "g string, s long, y string")
-    got = sorted((r.x, r.y) for r in readers.zip_rows(left, right, ["g"], "s").collect())
+    right = spark.createDataFrame([("f", 10, "c"), ("f", 20, "d")], "g string, s long, x string")
+    got = sorted((r.left.x, r.right.x) for r in readers.zip_rows(left, right, ["g"], "s").collect())
     assert got == [("a", "d"), ("b", "c")]
+
+
+def test_lines_of_a_folder_are_numbered_across_blocks(spark, tmp_path):
+    want = []
+    for name, n in (("a.txt", 2000), ("b.txt", 3), ("c.txt", 0)):
+        lines = [f"{name} {i} " + "x" * (i % 50) for i in range(n)]
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+        want += [(name, i + 1, line) for i, line in enumerate(lines)]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        df = readers.text_folder_lines(spark, str(tmp_path))
+        assert sorted(map(tuple, df.collect())) == want
+        assert readers.read_lines(spark, str(tmp_path)).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

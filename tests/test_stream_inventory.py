@@ -1,5 +1,5 @@
 """Stream queries: final results against a batch SQL statement, and a
-restart from the checkpoint that adds nothing; the file-line inventory."""
+restart after a failure; the file-line inventory."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pytest
 
 from rowsmith.plans import inventory, stream, stream_sql
 from rowsmith.plans.common import JobOutput
+from rowsmith.streaming import visits
 from tests.conftest import check_against_sql
 
 CASES = ["stream_line_intake", "stream_sequence_parse", "stream_frequent_flags", "stream_sequence_flagging"]
@@ -17,27 +18,51 @@ def test_stream_equals_batch(spark, duck, sf_dir, name):
     check_against_sql(getattr(stream, name)(spark, sf_dir), duck, getattr(stream_sql, f"{name.upper()}_SQL"))
 
 
-def test_restart_adds_no_rows(spark, small_dir):
-    out = JobOutput(spark, "restart_check")
-    first = stream.stream_sequence_flagging(spark, small_dir, out=JobOutput(spark, "x", root=out.root))
-    n_first = first.count()
-    again = stream.stream_sequence_flagging(spark, small_dir, out=JobOutput(spark, "x", root=out.root + "_b"))
-    assert again.count() == n_first
-    resumed = stream.stream_sequence_flagging(spark, small_dir, out=_reuse(spark, out.root))
-    assert resumed.count() == n_first
-    assert resumed.select("message_id").distinct().count() == n_first
+def part_stream(spark, folder, path):
+    """The stream table cut into several files, one of which is read per batch."""
+    lines = spark.read.parquet(f"{folder}/stream_lines.parquet")
+    lines.repartition(4, "message_id").write.parquet(path)
+    return spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 
-def _reuse(spark, root):
-    """Reopen a finished run: same checkpoint, same tables."""
+def test_restart_after_a_failure_in_the_second_batch(spark, small_dir, tmp_path, monkeypatch):
+    source = part_stream(spark, small_dir, f"{tmp_path}/lines")
+    out = JobOutput(spark, "x", root=f"{tmp_path}/out")
+    write = visits.write_batch
 
-    class Reopened(JobOutput):
-        def write(self, name, df, partition_by=None):
-            return self.read(name) if name in self.tables else super().write(name, df, partition_by)
+    def failing(df, root, batch_id):
+        if batch_id == 1 and root.endswith("quarantine"):
+            raise OSError("made-up failure")
+        write(df, root, batch_id)
 
-    o = Reopened(spark, "x", root=root)
-    o.tables["pattern_keys"] = o.path("pattern_keys")
-    return o
+    with monkeypatch.context() as m:
+        m.setattr(visits, "write_batch", failing)
+        with pytest.raises(Exception, match="made-up failure"):
+            stream.stream_sequence_flagging(spark, small_dir, out=out, source=source)
+    again = stream.stream_sequence_flagging(spark, small_dir, out=JobOutput(spark, "x", root=out.root), source=source)
+    whole = JobOutput(spark, "x", root=f"{tmp_path}/whole")
+    want = stream.stream_sequence_flagging(spark, small_dir, out=whole)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
+    read = lambda o: sorted(tuple(r)[:2] for r in visits.read_batches(spark, o.path("quarantine"), stream.QUARANTINE_SCHEMA).collect())
+    assert read(out) == read(whole) != []
+
+
+def test_table_folder_by_uri(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/stream_lines.parquet")
+    lines.repartition(3).write.parquet(f"{tmp_path}/stream_lines.parquet")
+    n = lines.select("message_id").distinct().count()
+    for path in (str(tmp_path), f"file://{tmp_path}"):
+        assert stream.stream_line_intake(spark, path).count() == n
+
+
+def test_hours_of_a_stream(spark, tmp_path):
+    # Made-up messages: a repeated one, an invalid one, and one that is frequent.
+    spark.createDataFrame([("a", i, "1 2") for i in range(9)], "file_name string, line_no long, value string").write.parquet(f"{tmp_path}/click_lines.parquet")
+    rows = [(1, "2026-03-02 10:00:00", "1 2"), (1, "2026-03-02 10:00:00", "1 2"), (2, "2026-03-02 10:59:59", "9"), (3, "2026-03-02 11:00:00", "x")]
+    messages = spark.createDataFrame(rows, "message_id long, at string, value string")
+    messages.selectExpr("message_id", "timestamp(at) arrived_at", "value").write.parquet(f"{tmp_path}/stream_lines.parquet")
+    got = stream.stream_hourly_flag_rates(spark, str(tmp_path)).orderBy("hour_start").selectExpr("hour(hour_start)", "n_messages", "n_valid", "n_frequent", "pct")
+    assert [tuple(r) for r in got.collect()] == [(10, 2, 2, 1, 50.0), (11, 1, 0, 0, None)]
 
 
 def test_inventory_matches_sql(spark, duck, sf_dir):
