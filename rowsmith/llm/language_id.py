@@ -124,7 +124,7 @@ def train(labelled: DataFrame) -> LanguageModel:
         seen[feature] = n
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
 
-    step = max(1, rows.count() // TRAIN_DOCS)
+    step = max(1, -(-rows.count() // TRAIN_DOCS))
     sample = rows.where(F.pmod(F.xxhash64("doc"), F.lit(step)) == 0).select("text", "lang")
     found = sorted(map(tuple, sample.mapInArrow(examples, "lang string, at binary, n binary").collect()))
     languages = sorted({lang for lang, _, _ in found})

@@ -24,7 +24,7 @@ from rowsmith.llm.documents import keyed_text, table
 from rowsmith.llm.language_id import id_remainder
 
 #: The model is fitted on about this many documents, chosen by a hash.
-TRAIN_DOCS = 8000
+TRAIN_DOCS = 6000
 STEPS, RATE, L2 = 600, 0.02, 1e-3
 #: Used where labels can't tell the share of good texts: all are positive.
 DEFAULT_PRIOR = 0.7
@@ -88,8 +88,8 @@ def fit_positive_unlabelled(good: np.ndarray, any_: np.ndarray, prior: float) ->
     scale = any_.std(axis=0) + 0.05
     good, any_ = (good - mean) / scale, (any_ - mean) / scale
     width = good.shape[1]
-    w, first, second = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
-    good, any_ = (np.column_stack((x, np.ones(len(x)))) for x in (good, any_))
+    w, first, second = np.zeros((3, width + 1), np.float32)
+    good, any_ = (np.column_stack((x, np.ones(len(x), x.dtype))) for x in (good, any_))
     for step in range(1, STEPS + 1):
         p, u = sigmoid(good @ w), sigmoid(any_ @ w)
         # Loss as a positive is 1 - p, as a negative p; both have slope p (1 - p).
@@ -109,7 +109,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     counts = labels.agg(F.count("quality"), F.sum(F.col("quality").cast("long"))).first()
     prior = min(0.99, counts[1] / counts[0]) if counts[0] and 0 < counts[1] < counts[0] else DEFAULT_PRIOR
     trusted = labels.where("quality = 1").select(F.col("doc").alias("trusted")).distinct()
-    step = max(1, docs.count() // TRAIN_DOCS)
+    step = max(1, -(-docs.count() // TRAIN_DOCS))
     sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(step)) == 0).join(trusted, F.col("doc") == F.col("trusted"), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,7 +100,7 @@ def _encoder(tokenizer_file: str) -> PieceEncoder:
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
     """A zstandard dictionary for the id arrays of ``docs`` (``doc``, ``text``)."""
-    step = max(1, docs.count() // SAMPLE_DOCS)
+    step = max(1, -(-docs.count() // SAMPLE_DOCS))
     sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(step)) == 0).select("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
