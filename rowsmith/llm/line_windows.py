@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.documents import row_key, table
+from rowsmith.llm.documents import SPACES, row_key, table
 
 WINDOW_LINES = 3
 
@@ -35,7 +35,7 @@ def remove_repeated_windows(
         (F.col(carry) if carry else F.lit(None).cast("int")).alias("carried"),
     ).withColumn("key", row_key())
     lines = F.split("text", "\n")
-    parts = rows.select("key", F.transform(lines, lambda x: F.trim(x)).alias("lines")).where(F.size("lines") >= window)
+    parts = rows.select("key", F.transform(lines, lambda x: F.trim(x, F.lit(SPACES))).alias("lines")).where(F.size("lines") >= window)
     windows = parts.select(
         "key",
         F.posexplode(

@@ -20,7 +20,7 @@ def plain_windows(rows, size=3):
         lines = text.split("\n")
         gone = set()
         for i in range(len(lines) - size + 1):
-            window = tuple(x.strip(" ") for x in lines[i : i + size])
+            window = tuple(x.strip(" \t\x0b\x0c\r") for x in lines[i : i + size])
             if window in seen:
                 gone |= set(range(i, i + size))
             seen.add(window)
@@ -45,6 +45,8 @@ def test_line_windows_on_odd_rows(spark):
     assert got[4] == got[5] == ([], "") and got[6] == ([], "b\nc")
     assert got[None] == ([], "q\nr\ns") and got[7] == ([0, 1, 2], "t")
     assert remove_repeated_windows(table_of(spark, rows).limit(0)).count() == 0
+    ends = {r.doc: r.removed for r in remove_repeated_windows(table_of(spark, [(1, "a\nb\nc"), (2, "a\r\nb\t\r\nc\r")])).collect()}
+    assert ends == {1: [], 2: [0, 1, 2]}
 
 
 def plain_groups(rows):
