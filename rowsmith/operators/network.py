@@ -5,15 +5,14 @@ Spark's built-in perceptron has neither rectifier activations nor dropout,
 so training runs in ``mapInPandas`` tasks with NumPy, in rounds of model
 averaging (McMahan et al., 2017):
 
-1. Feature means and deviations are computed in one aggregate, and every
-   training row is assigned to exactly one round by a hash of its key, so
-   the rounds together make one pass (epoch) over the training rows.
-2. In each round the round's rows are hash-partitioned over ``replicas``
-   tasks. Each task starts from the broadcast weights, runs mini-batch Adam
-   over its rows, and returns its weights and row count.
-3. The driver averages the replicas' weights by row count (at most
-   ``replicas`` copies of the model, a few MB each) and broadcasts them
-   for the next round.
+1. Feature means and deviations are computed in one aggregate, and the
+   training rows are stored once, dealt into rounds by a hash of their key. A
+   round reads only its own part, so an epoch reads every row once however
+   large the table is.
+2. In each round every replica, one for each task slot, starts from the
+   broadcast weights and runs mini-batch Adam over its rows as they arrive.
+3. Replicas return their weights in parts, which are averaged by row count on
+   the executors. The driver only ever holds one copy of the model.
 
 Scoring is a ``mapInPandas`` forward pass with the final weights broadcast.
 """
@@ -21,15 +20,21 @@ Scoring is a ``mapInPandas`` forward pass with the final weights broadcast.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rowsmith.operators.models import split_unit
+from rowsmith.session import job_dir
+
+#: Numbers of the model that are averaged together.
+PART = 1 << 13
 
 
 @dataclass
@@ -121,6 +126,56 @@ def _shapes(layers):
     return ws + bs
 
 
+def _adam(
+    batches: Iterator[pd.DataFrame],
+    state: bytes,
+    net: Network,
+    step: int,
+    batch_size: int,
+    learning_rate: float,
+    rng: np.random.Generator,
+) -> tuple[bytes, int, int]:
+    """Train on a replica's rows as they arrive. ``state`` holds the weights
+    and both moments; returns the new one, the steps made and the rows seen."""
+    shapes = _shapes(net.layers)
+    k, half = len(shapes), len(shapes) // 2
+    arrays = _unpack(state, shapes * 3)
+    params, m, v = arrays[:k], arrays[k : 2 * k], arrays[2 * k :]
+    t, n = step, 0
+    b1, b2, eps = 0.9, 0.999, 1e-8
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        x = ((np.stack(pdf["features"].to_numpy()).astype(np.float32) - net.mean) / net.scale).astype(np.float32)
+        y = pdf["label"].to_numpy().astype(np.int64)
+        n += len(y)
+        for start in range(0, len(y), batch_size):
+            part = slice(start, start + batch_size)
+            gw, gb = _grads(x[part], y[part], params[:half], params[half:], net.dropout, rng)
+            t += 1
+            for j, g in enumerate(gw + gb):
+                m[j] = b1 * m[j] + (1 - b1) * g
+                v[j] = b2 * v[j] + (1 - b2) * g * g
+                params[j] = params[j] - learning_rate * (m[j] / (1 - b1**t)) / (np.sqrt(v[j] / (1 - b2**t)) + eps)
+    return _pack(params + m + v), t - step, n
+
+
+def _average(parts: pd.DataFrame) -> pd.DataFrame:
+    """The mean of one part of the model over all replicas, by row count."""
+    parts = parts.sort_values("replica")
+    total = parts["n"].sum()
+    mean = sum(n / total * np.frombuffer(v, np.float32) for n, v in zip(parts["n"], parts["numbers"]))
+    return pd.DataFrame(
+        {
+            "part": parts["part"].iloc[:1],
+            "replicas": [len(parts)],
+            "n": [total],
+            "steps": [parts["steps"].max()],
+            "numbers": [mean.astype(np.float32).tobytes()],
+        }
+    )
+
+
 def train_network(
     spark: SparkSession,
     train: DataFrame,
@@ -130,108 +185,66 @@ def train_network(
     epochs: int = 1,
     batch_size: int = 32,
     learning_rate: float = 1e-3,
-    round_rows: int = 2048,
-    max_replicas: int = 16,
+    rounds: int = 10,
+    replica_rows: int = 2048,
     seed: int = 42,
 ) -> Network:
-    """Train on ``train`` (``label`` 0/1, ``features`` array<double>)."""
+    """Train on ``train`` (``label`` 0/1, ``features`` array<double>).
+
+    Weights are averaged ``rounds`` times an epoch. A small table has fewer
+    rounds and replicas, so that each replica still sees ``replica_rows`` rows.
+    """
     n_features = len(train.select("features").first()["features"])
     stats = train.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(n_features)],
         *[F.stddev_pop(F.col("features")[i]).alias(f"s{i}") for i in range(n_features)],
     ).collect()[0]
-    n = stats["n"]
     mean = np.array([stats[f"m{i}"] or 0.0 for i in range(n_features)], dtype=np.float32)
     scale = np.array([stats[f"s{i}"] or 1.0 for i in range(n_features)], dtype=np.float32)
-    scale[scale == 0] = 1.0
     layers = [n_features, *hidden, 2]
-    ws, bs = _init(layers, seed)
+    net = Network(layers, *_init(layers, seed), mean, scale, dropout, float(epochs))
     shapes = _shapes(layers)
-    n_params = len(shapes)
-    opt_m = [np.zeros(s, np.float32) for s in shapes]
-    opt_v = [np.zeros(s, np.float32) for s in shapes]
+    state = _pack(net.weights + net.biases) + bytes(8 * sum(map(math.prod, shapes)))
     step = 0
 
-    replicas = max(1, min(max_replicas, math.ceil(n / max(1, round_rows))))
-    rounds = max(1, math.ceil(n * epochs / (replicas * round_rows)))
-    net = Network(layers, ws, bs, mean, scale, dropout, float(epochs))
-    staged = train.select(
-        *key_cols,
-        "label",
-        "features",
-        F.floor(split_unit(key_cols, seed + 1) * rounds).cast("int").alias("_round"),
-    )
-
-    for r in range(rounds):
-        state = spark.sparkContext.broadcast(
-            (_pack(net.weights + net.biases), _pack(opt_m), _pack(opt_v), step, mean, scale)
-        )
-        hp = (layers, dropout, batch_size, learning_rate, seed * 1000 + r)
-
-        def run(batches, state=state, hp=hp):
-            from pyspark import TaskContext
-
-            lay, drop, bsz, lr, sd = hp
-            blob, mblob, vblob, t0, mu, sc = state.value
-            shp = _shapes(lay)
-            params = _unpack(blob, shp)
-            m = _unpack(mblob, shp)
-            v = _unpack(vblob, shp)
-            pid = TaskContext.get().partitionId()
-            rng = np.random.default_rng(sd * 131 + pid)
-            frames = [b for b in batches]
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)
-            x = ((np.stack(pdf["features"].to_numpy()).astype(np.float32) - mu) / sc).astype(np.float32)
-            y = pdf["label"].to_numpy().astype(np.int64)
-            k = len(lay) - 1
-            t = t0
-            b1, b2, eps = 0.9, 0.999, 1e-8
-            for start in range(0, len(y), bsz):
-                xb, yb = x[start : start + bsz], y[start : start + bsz]
-                gw, gb = _grads(xb, yb, params[:k], params[k:], drop, rng)
-                t += 1
-                for j, g in enumerate(gw + gb):
-                    m[j] = b1 * m[j] + (1 - b1) * g
-                    v[j] = b2 * v[j] + (1 - b2) * g * g
-                    mh = m[j] / (1 - b1**t)
-                    vh = v[j] / (1 - b2**t)
-                    params[j] = params[j] - lr * mh / (np.sqrt(vh) + eps)
-            yield pd.DataFrame(
-                {
-                    "n": [len(y)],
-                    "steps": [t - t0],
-                    "w": [_pack(params)],
-                    "m": [_pack(m)],
-                    "v": [_pack(v)],
-                }
-            )
-
-        part = (
-            staged.where(F.col("_round") == r)
+    rounds = max(1, min(rounds, stats["n"] // replica_rows))
+    replicas = max(1, min(spark.sparkContext.defaultParallelism, stats["n"] // (rounds * replica_rows)))
+    path = job_dir(spark, "network_rounds")
+    dealt = F.floor(split_unit(key_cols, seed + 1) * rounds).cast("int")
+    train.select(*key_cols, "label", "features", dealt.alias("_round")).write.partitionBy("_round").parquet(path)
+    staged = spark.read.parquet(path)
+
+    for turn in range(epochs * rounds):
+        sent = spark.sparkContext.broadcast((state, net.layers, mean, scale))
+
+        def run(batches, sent=sent, step=step, turn=turn):
+            blob, layers, mean, scale = sent.value
+            replica = TaskContext.get().partitionId()
+            rng = np.random.default_rng([seed, turn, replica])
+            start = Network(layers, [], [], mean, scale, dropout)
+            new, steps, n = _adam(batches, blob, start, step, batch_size, learning_rate, rng)
+            if n:
+                numbers = [new[i : i + 4 * PART] for i in range(0, len(new), 4 * PART)]
+                yield pd.DataFrame({"part": range(len(numbers)), "replica": replica, "n": n, "steps": steps, "numbers": numbers})
+
+        mixed = F.xxhash64(F.lit(seed + turn), *key_cols)
+        rows = (
+            staged.where(F.col("_round") == turn % rounds)
             .repartition(replicas, *key_cols)
-            .sortWithinPartitions(*key_cols)
+            .sortWithinPartitions(mixed, *key_cols)
             .select("label", "features")
         )
-        outs = part.mapInPandas(run, "n long, steps long, w binary, m binary, v binary").collect()
-        state.unpersist()
-        total = sum(o["n"] for o in outs)
-        if total == 0:
-            continue
-        avg = [np.zeros(s, np.float32) for s in shapes]
-        avg_m = [np.zeros(s, np.float32) for s in shapes]
-        avg_v = [np.zeros(s, np.float32) for s in shapes]
-        for o in outs:
-            share = o["n"] / total
-            for acc, blob in ((avg, o["w"]), (avg_m, o["m"]), (avg_v, o["v"])):
-                for j, a in enumerate(_unpack(blob, shapes)):
-                    acc[j] += share * a
-        net.weights, net.biases = avg[: n_params // 2], avg[n_params // 2 :]
-        opt_m, opt_v = avg_m, avg_v
-        step += max(o["steps"] for o in outs)
-        net.history.append({"round": r, "rows": total, "replicas": len(outs)})
+        trained = rows.mapInPandas(run, "part int, replica int, n long, steps long, numbers binary")
+        parts = trained.groupBy("part").applyInPandas(_average, "part int, replicas int, n long, steps long, numbers binary")
+        found = sorted(parts.collect(), key=lambda r: r["part"])
+        sent.unpersist()
+        if found:
+            state = b"".join(r["numbers"] for r in found)
+            step += found[0]["steps"]
+            net.history.append({"round": turn, "rows": found[0]["n"], "replicas": found[0]["replicas"]})
+    arrays = _unpack(state, shapes)
+    net.weights, net.biases = arrays[: len(shapes) // 2], arrays[len(shapes) // 2 :]
     return net
 
 

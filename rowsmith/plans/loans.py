@@ -109,7 +109,7 @@ def loan_column_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = loans(spark, data_dir)
+    df = JobOutput(spark, "loan_model_columns").write("loans_distinct", loans(spark, data_dir))
     return model_columns(df, triage(df))
 
 
@@ -130,7 +130,6 @@ def loan_column_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return triaged
 
 
-
 def loan_status_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """``grade, loan_status, n_loans, pct``: the share is of the grade's loans.
     Rows with one id are copies, so only three columns are compared."""

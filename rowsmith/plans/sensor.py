@@ -63,12 +63,13 @@ def row_index(rows: DataFrame) -> DataFrame:
 
 def bad_rows(rows: DataFrame, threshold: int = BAD_ROW_THRESHOLD) -> DataFrame:
     """Rows with more than ``threshold`` missing cells, worst first, with
-    the index each row has among all rows."""
-    indexed = with_row_index(
-        with_missing(rows).withColumn("row_values", F.array(*[F.col(c).cast("double") for c in VALUE_COLUMNS])),
-        ["file_name"],
-        "line_no",
-    )
+    the index each row has among all rows.
+
+    Numbering needs every row, but only bad rows take their values along.
+    """
+    values = F.array(*[F.col(c).cast("double") for c in VALUE_COLUMNS])
+    slim = with_missing(rows).withColumn("row_values", F.when(F.col("n_missing") > threshold, values))
+    indexed = with_row_index(slim.select(*KEY, "n_missing", "row_values"), ["file_name"], "line_no")
     return (
         indexed.where(F.col("n_missing") > threshold)
         .select("n_missing", "row_idx", *KEY, "row_values")

@@ -6,7 +6,7 @@ the features.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.columns import DECIMAL_RE
@@ -18,25 +18,18 @@ _FIELD = rf"\s*{DECIMAL_RE}\s*"
 LINE_RE = rf"^{_FIELD}(?:,{_FIELD}){{{N_FEATURES}}}$"
 
 
-def _shaped(lines: DataFrame) -> DataFrame:
-    return lines.select("file_name", "line_no", "value", F.coalesce(F.col("value").rlike(LINE_RE), F.lit(False)).alias("_shaped"))
+def _shaped() -> Column:
+    return F.coalesce(F.col("value").rlike(LINE_RE), F.lit(False))
 
 
-def _numbers(shaped: DataFrame) -> DataFrame:
-    nums = F.transform(F.split(F.col("value"), ","), lambda x: x.cast("double"))
-    return shaped.select("*", F.when(F.col("_shaped"), nums).alias("_nums"))
+def _numbers() -> Column:
+    return F.transform(F.split("value", ","), lambda x: x.try_cast("double"))
 
 
-def _verdict() -> "F.Column":
+def _verdict() -> Column:
     nums = F.col("_nums")
-    lab = nums.getItem(0)
-    return F.coalesce(
-        F.col("_shaped")
-        & (lab > -1.0)
-        & (lab < 2.0)
-        & F.forall(nums, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))),
-        F.lit(False),
-    )
+    finite = F.forall(nums, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    return F.coalesce((nums.getItem(0) > -1.0) & (nums.getItem(0) < 2.0) & finite, F.lit(False))
 
 
 def tag_collision_lines(lines: DataFrame) -> DataFrame:
@@ -47,7 +40,7 @@ def tag_collision_lines(lines: DataFrame) -> DataFrame:
     scientific, white space around each allowed) whose first, truncated
     toward zero, is 0 or 1.
     """
-    nums = _numbers(_shaped(lines)).withColumn("is_valid", _verdict())
+    nums = lines.select(*KEY, "value", F.when(_shaped(), _numbers()).alias("_nums")).withColumn("is_valid", _verdict())
     lab = F.col("_nums").getItem(0).cast("long").cast("double")
     return nums.select(
         *KEY,
@@ -61,7 +54,7 @@ def tag_collision_lines(lines: DataFrame) -> DataFrame:
 def parse_collision_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, label, features`` for valid lines; a line
     delivered twice counts once."""
-    nums = _numbers(_shaped(lines).where("_shaped")).where(_verdict())
+    nums = lines.where(_shaped()).select(*KEY, _numbers().alias("_nums")).where(_verdict())
     return nums.select(
         *KEY,
         F.col("_nums").getItem(0).cast("long").cast("double").alias("label"),

@@ -3,6 +3,7 @@ laws (row counts, value ranges, repeatability)."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,8 +112,43 @@ def test_network_learns_planted_signal(spark):
     ).withColumn("label", F.when(F.col("features")[0] + F.col("features")[1] > 0, 1.0).otherwise(0.0))
     rows = rows.cache()
     net = train_network(
-        spark, rows, ["k"], hidden=(32, 32), dropout=0.1, round_rows=1000, learning_rate=1e-2, batch_size=16, seed=7
+        spark, rows, ["k"], hidden=(32, 32), dropout=0.1, replica_rows=1000, learning_rate=1e-2, batch_size=16, seed=7
     )
     q = metrics.quality(predict_network(spark, net, rows)).collect()[0]
     assert q.auc > 0.85
     assert [r[1] for r in net.layer_rows()] == [6, 32, 32, 2]
+
+
+def test_network_reads_each_row_once_an_epoch(spark):
+    from rowsmith.operators.network import train_network
+
+    rows = spark.range(3000).select(
+        F.col("id").alias("k"), F.array(F.rand(seed=1), F.rand(seed=2)).alias("features"), (F.col("id") % 2).cast("double").alias("label")
+    )
+    net = train_network(spark, rows, ["k"], hidden=(4,), epochs=2, rounds=3, replica_rows=250)
+    assert [h["round"] for h in net.history] == list(range(6))
+    assert sum(h["rows"] for h in net.history) == 2 * 3000
+    assert {h["replicas"] for h in net.history} == {4}
+
+
+def test_network_gradient_matches_differences():
+    from rowsmith.operators.network import _forward, _grads
+
+    rng = np.random.default_rng(3)
+    x, y = rng.standard_normal((7, 5)), rng.integers(0, 2, 7)
+    weights = [rng.standard_normal(s) for s in ((5, 4), (4, 3), (3, 2))]
+    biases = [rng.standard_normal(n) for n in (4, 3, 2)]
+
+    def loss():
+        return -np.log(_forward(x, weights, biases)[0][-1][np.arange(7), y]).mean()
+
+    for arrays, grads in zip((weights, biases), _grads(x, y, weights, biases, 0.0, None)):
+        for array, grad in zip(arrays, grads):
+            for at in np.ndindex(array.shape):
+                kept = array[at]
+                array[at] = kept + 1e-6
+                above = loss()
+                array[at] = kept - 1e-6
+                slope = (above - loss()) / 2e-6
+                array[at] = kept
+                assert grad[at] == pytest.approx(slope, abs=1e-6)
