@@ -42,11 +42,15 @@ def seeded_split(df: DataFrame, key_cols: list[str], seed: int = 42, train_share
     )
 
 
+def label_indexer(label: str, out: str) -> StringIndexer:
+    """Numbers the distinct label texts in ascending order."""
+    return StringIndexer(inputCol=label, outputCol=out, stringOrderType="alphabetAsc", handleInvalid="keep")
+
+
 def label_index(df: DataFrame, label: str = "label", out: str = "label_index") -> DataFrame:
     """Index the label as a category: its position among the distinct label
     texts sorted ascending (the label set is gathered with one aggregate)."""
-    indexer = StringIndexer(inputCol=label, outputCol=out, stringOrderType="alphabetAsc", handleInvalid="keep")
-    return indexer.fit(df).transform(df)
+    return label_indexer(label, out).fit(df).transform(df)
 
 
 def with_vectors(df: DataFrame, features: str = "features") -> DataFrame:

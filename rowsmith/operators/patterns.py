@@ -141,3 +141,16 @@ def pattern_text_counts(patterns: DataFrame) -> DataFrame:
 def pattern_key(items_col: str = "items") -> "F.Column":
     """Text key of an item list (``1,2,3``), for equality joins."""
     return F.array_join(F.col(items_col), ",")
+
+
+def recommended_items(baskets: DataFrame, rules: DataFrame, key: list[str], basket: str = "basket") -> DataFrame:
+    """For each basket the items that rules predict and it doesn't have yet:
+    ``key``, ``item`` and the highest ``confidence`` among the rules that apply.
+
+    Rules meet a basket on the first item of their antecedent, so only rules
+    that could apply are compared.
+    """
+    rules = rules.select("antecedent", F.get("consequent", F.lit(0)).alias("item"), "confidence", F.get("antecedent", F.lit(0)).alias("_first"))
+    applies = (F.size(F.array_except("antecedent", basket)) == 0) & ~F.array_contains(F.col(basket), F.col("item"))
+    met = baskets.select(*key, basket, F.explode(basket).alias("_first")).join(rules, "_first").where(applies)
+    return met.groupBy(*key, "item").agg(F.max("confidence").alias("confidence"))

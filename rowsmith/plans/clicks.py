@@ -147,3 +147,15 @@ def click_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = visits(spark, data_dir).where(F.size(items) > 1).select(F.inline(steps).alias("from_page", "to_page"))
     counts = pairs.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("n"))
     return counts.withColumn("pct", 100 * F.col("n") / F.sum("n").over(Window.partitionBy("from_page")))
+
+
+def click_page_recommendations(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """The whole recommendation job: ``file_name, line_no, page, confidence``
+    for pages that a visit has not seen but its rules predict. Writes the
+    quarantine and the rules."""
+    out = out or JobOutput(spark, "click_page_recommendations")
+    ing = _ingest(out, read_table(spark, data_dir, "click_lines"))
+    out.write("quarantine", ing.quarantine)
+    baskets = P.to_baskets(ing.rows)
+    rules = out.write("association_rules", P.association_rules(P.fit_itemsets(baskets, "basket", ITEMSET_SUPPORT, RULE_CONFIDENCE)))
+    return P.recommended_items(baskets, rules, KEY).withColumnRenamed("item", "page")

@@ -25,6 +25,7 @@ from rowsmith.operators.ordering import first_rows
 from rowsmith.operators.reshape import rows_of, transpose_arrays
 from rowsmith.plans.common import INVALID, VALID, JobOutput, ingest
 from rowsmith.sources.collision import KEY, N_FEATURES, parse_collision_lines, tag_collision_lines
+from rowsmith.sources.readers import zip_rows
 from rowsmith.sources.tables import read_table
 
 SEED = 42
@@ -374,3 +375,16 @@ def collision_feature_label_means(spark: SparkSession, data_dir: str) -> DataFra
     """``label, pos, n_rows, mean`` of every feature per class."""
     rows = collision_rows(spark, data_dir).select("label", F.posexplode("features").alias("pos", "value"))
     return rows.groupBy("label", "pos").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("value").alias("mean"))
+
+
+def class_pairs(rows: DataFrame) -> DataFrame:
+    """The k-th signal event beside the k-th background event."""
+    signal, background = (rows.where(F.col("label") == label).select(*KEY, "features") for label in (1.0, 0.0))
+    zipped = zip_rows(signal, background, ["file_name"], "line_no", name="pair_idx")
+    sides = (("signal", "left"), ("background", "right"))
+    return zipped.select("pair_idx", *[F.col(side)[c].alias(f"{name}_{c}") for name, side in sides for c in (*KEY, "features")])
+
+
+def collision_class_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = JobOutput(spark, "collision_class_pairs")
+    return class_pairs(_ingest(out, read_table(spark, data_dir, "collision_lines")).rows)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.operators.components import connected_components
 from rowsmith.operators.ordering import first_rows
 from rowsmith.operators.profiling import describe_numeric, missing_per_column, summary_long
+from rowsmith.operators.reshape import rows_of
 from rowsmith.plans.common import INVALID, SKIPPED, VALID, JobOutput, ingest
 from rowsmith.sources.linkage import COLUMNS, KEY, NUMERIC_COLUMNS, parse_linkage_lines, raw_fields, tag_linkage_lines
 from rowsmith.sources.tables import read_table
@@ -19,6 +21,7 @@ from rowsmith.sources.tables import read_table
 PREVIEW_ROWS = 5
 NAMED_FIELDS = ["is_match", "id_1", "id_2", "cmp_fname_c1"]
 SELECTED = ["cmp_fname_c1", "cmp_fname_c2"]
+COMPARISONS = [c for c in NUMERIC_COLUMNS if c.startswith("cmp_")]
 
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +94,51 @@ def linkage_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out.write("summary_long", summary_long(summary))
     out.write("match_counts", match_counts(rows))
     return summary
+
+
+def threshold_quality(scored: DataFrame, thresholds: range = range(len(COMPARISONS) + 1)) -> DataFrame:
+    """``threshold, n_match, n_non_match, precision, recall`` when pairs with at
+    least that ``score`` are taken for matches; one scan for all thresholds."""
+    wide = scored.agg(
+        F.count_if("is_match").alias("_all"),
+        *[F.count_if(F.col("is_match") & (F.col("score") >= t)).alias(f"_m{t}") for t in thresholds],
+        *[F.count_if(~F.col("is_match") & (F.col("score") >= t)).alias(f"_n{t}") for t in thresholds],
+    )
+    counts = [[("threshold", F.lit(t)), ("n_match", F.col(f"_m{t}")), ("n_non_match", F.col(f"_n{t}")), ("_all", F.col("_all"))] for t in thresholds]
+    taken = F.col("n_match") + F.col("n_non_match")
+    return rows_of(wide, counts).select(
+        "threshold",
+        "n_match",
+        "n_non_match",
+        F.when(taken > 0, F.col("n_match") / taken).alias("precision"),
+        F.when(F.col("_all") > 0, F.col("n_match") / F.col("_all")).alias("recall"),
+    )
+
+
+def linkage_match_scoring(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """The whole matching job: a pair's score is the sum of its comparison
+    fields. Writes the quarantine and ``scored_pairs``; returns precision and
+    recall at each threshold."""
+    out = out or JobOutput(spark, "linkage_match_scoring")
+    rows = _ingest(out, read_table(spark, data_dir, "linkage_lines")).rows
+    score = F.round(sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in COMPARISONS), 6)
+    return threshold_quality(out.write("scored_pairs", rows.select(*KEY, score.alias("score"), "is_match")))
+
+
+def record_groups(rows: DataFrame) -> DataFrame:
+    """``record_id, group_id, group_size``: records connected by matched pairs,
+    under their smallest id. A record without a match is its own group."""
+    records = rows.select(F.explode(F.array("id_1", "id_2")).alias("record_id")).where("record_id is not null").distinct()
+    matched = rows.where("is_match and id_1 is not null and id_2 is not null")
+    roots = connected_components(matched.select(F.col("id_1").alias("a"), F.col("id_2").alias("b")))
+    named = records.join(roots.withColumnRenamed("node", "record_id"), "record_id", "left").select(
+        "record_id", F.coalesce("root", "record_id").alias("group_id")
+    )
+    sizes = named.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return named.join(sizes, "group_id").select("record_id", "group_id", "group_size")
+
+
+def linkage_record_groups(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """The whole linkage result: records grouped by person. Writes the quarantine."""
+    out = out or JobOutput(spark, "linkage_record_groups")
+    return record_groups(_ingest(out, read_table(spark, data_dir, "linkage_lines")).rows)

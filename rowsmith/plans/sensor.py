@@ -8,9 +8,11 @@ value``) and ``activity_names.parquet``.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowsmith.operators import models
 from rowsmith.operators.ordering import with_row_index
 from rowsmith.operators.profiling import missing_per_column
 from rowsmith.plans.common import INVALID, VALID, JobOutput, ingest
@@ -378,3 +380,26 @@ def sensor_missing_report(spark: SparkSession, data_dir: str, out: JobOutput | N
     out.write("heart_rate_center", integer_center(rows.select("hr")))
     out.write("imputed_rows", impute(rows))
     return by_activity.select("activity_id", "activity_name", "column_name", "n_rows", "n_missing")
+
+
+def sensor_activity_training(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """The whole multi-class job: fill missing values, train a forest to tell
+    activities apart, and return hold-out recall per activity. Writes the
+    quarantine, the split rows and the scored test rows."""
+    out = out or JobOutput(spark, "sensor_activity_training")
+    parsed = _ingest(out, read_table(spark, data_dir, "sensor_lines"))
+    out.write("quarantine", parsed.quarantine)
+    filled = impute(parsed.rows).select(*KEY, "activityId", F.array(*NON_LABEL_COLUMNS).alias("features"))
+    split = out.write("split_rows", models.seeded_split(filled, KEY))
+    indexer = models.label_indexer("activityId", "label").fit(split)
+    indexed = indexer.transform(split)
+    model = models.fit(models.forest(trees=20, depth=10, bins=32), indexed.where("split = 'train'"))
+    scored = models.predict(model, indexed.where("split = 'test'"))
+    named = IndexToString(inputCol="prediction", outputCol="_code", labels=indexer.labels).transform(scored)
+    scored = out.write("scored_test_rows", named.select(*KEY, "activityId", F.col("_code").cast("int").alias("predicted")))
+    tests = scored.groupBy(F.col("activityId").alias("activity_id")).agg(
+        F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("activityId") == F.col("predicted")).alias("n_correct")
+    )
+    counts = activity_counts(split, activity_names(spark, data_dir)).join(tests, "activity_id", "left").na.fill(0, ["n_test", "n_correct"])
+    recall = F.when(F.col("n_test") > 0, F.col("n_correct") / F.col("n_test")).alias("recall")
+    return counts.select("activity_id", "activity_name", F.col("n").alias("n_rows"), "n_test", "n_correct", recall)

@@ -73,15 +73,17 @@ def sql_group_count(df: DataFrame, col: str, view: str = "rows_for_count") -> Da
     )
 
 
-def zip_rows(left: DataFrame, right: DataFrame, group_cols: list[str], seq_col: str) -> DataFrame:
+def zip_rows(left: DataFrame, right: DataFrame, group_cols: list[str], seq_col: str, name: str | None = None) -> DataFrame:
     """Pair rows by position: both sides are numbered in ``(group_cols,
     seq_col)`` order and joined on the number. Returns ``left`` and ``right``,
-    each a struct of all columns, so no name is lost."""
+    each a struct of all columns, so no name is lost, after the number if
+    it is given a ``name``."""
     sides = [
         with_row_index(df, group_cols, seq_col, name="_pos").select("_pos", F.struct(*df.columns).alias(side))
         for df, side in ((left, "left"), (right, "right"))
     ]
-    return sides[0].join(sides[1], "_pos").drop("_pos")
+    zipped = sides[0].join(sides[1], "_pos")
+    return zipped.withColumnRenamed("_pos", name) if name else zipped.drop("_pos")
 
 
 def text_folder_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -66,3 +66,22 @@ def test_half_up_rounding(spark):
     rules = spark.createDataFrame([([2, 3], [1], 23 / 40)], "antecedent array<int>, consequent array<int>, confidence double")
     r = P.format_rules(rules).collect()[0]
     assert (r.rule, r.confidence) == ("[2,3=>1]", 0.57)
+
+
+def test_recommendations_worked_example(spark):
+    rules = spark.createDataFrame([([2], [1], 0.5), ([2, 3], [1], 0.7), ([1], [4], 0.6)], "antecedent array<int>, consequent array<int>, confidence double")
+    visits = P.to_baskets(parse_click_lines(_lines(spark, ["3 2 3", "2 1", "3", "3 2 3"])))
+    got = {(r.line_no, r.item): r.confidence for r in P.recommended_items(visits, rules, ["file_name", "line_no"]).collect()}
+    assert got == {(1, 1): 0.7, (2, 4): 0.6, (4, 1): 0.7}
+
+
+def test_recommendations_match_plain_python(spark, small_dir):
+    rules = clicks.association_rules(spark, small_dir).collect()
+    want = {}
+    for v in clicks.visits(spark, small_dir).collect():
+        for r in rules:
+            if set(r.antecedent) <= set(v["items"]) and r.consequent[0] not in v["items"]:
+                key = (v.file_name, v.line_no, r.consequent[0])
+                want[key] = max(want.get(key, 0), r.confidence)
+    rows = clicks.click_page_recommendations(spark, small_dir).collect()
+    assert {(r.file_name, r.line_no, r.page): r.confidence for r in rows} == want and len(rows) == len(want) > 0

@@ -152,3 +152,10 @@ def test_network_gradient_matches_differences():
                 slope = (above - loss()) / 2e-6
                 array[at] = kept
                 assert grad[at] == pytest.approx(slope, abs=1e-6)
+
+
+def test_class_pairs_by_position(spark):
+    rows = [("b", 1, 1.0), ("a", 9, 1.0), ("a", 2, 0.0), ("a", 10, 1.0), ("b", 3, 0.0)]
+    df = spark.createDataFrame([(f, n, y, [float(n)]) for f, n, y in rows], "file_name string, line_no long, label double, features array<double>")
+    got = [tuple(r) for r in collision.class_pairs(df).orderBy("pair_idx").collect()]
+    assert got == [(0, "a", 9, [9.0], "a", 2, [2.0]), (1, "a", 10, [10.0], "b", 3, [3.0])]

@@ -73,3 +73,25 @@ def test_constant_and_empty(spark):
     df = spark.createDataFrame([(5, None, 1), (5, None, 2), (None, None, 2)], "a int, b int, c int")
     got = {r.column_name: r.reason for r in constant_columns(df).collect()}
     assert got == {"a": "constant", "b": "empty"}
+
+
+def test_record_groups_follow_chains(spark):
+    pairs = [(7, 2, True), (7, 9, True), (2, 9, False), (9, 12, False), (9, 7, True), (None, 30, True), (20, 21, None)]
+    pairs += [(i, i + 1, True) for i in range(100, 160)]
+    df = spark.createDataFrame(pairs, "id_1 long, id_2 long, is_match boolean")
+    got = {r.record_id: (r.group_id, r.group_size) for r in linkage.record_groups(df).collect()}
+    want = {2: (2, 3), 7: (2, 3), 9: (2, 3), 12: (12, 1), 30: (30, 1), 20: (20, 1), 21: (21, 1)}
+    assert got == want | {i: (100, 61) for i in range(100, 161)}
+
+
+def test_threshold_quality(spark):
+    df = spark.createDataFrame([(5.5, True), (9.0, True), (5.0, False), (8.0, None)], "score double, is_match boolean")
+    got = {r.threshold: tuple(r)[1:] for r in linkage.threshold_quality(df).collect()}
+    assert sorted(got) == list(range(10))
+    assert got[5] == (2, 1, 2 / 3, 1.0) and got[6] == got[9] == (1, 0, 1.0, 0.5)
+
+
+def test_match_scoring_covers_all_pairs(spark, small_dir):
+    got = {r.threshold: r for r in linkage.linkage_match_scoring(spark, small_dir).collect()}
+    counts = {r.is_match: r.cnt for r in linkage.linkage_match_counts(spark, small_dir).collect()}
+    assert (got[0].n_match, got[0].n_non_match) == (counts.get(True, 0), counts.get(False, 0))

@@ -101,3 +101,11 @@ def test_empty_center_and_ratio(spark):
     assert (c.n_values, c.mean_hr, c.median_hr) == (0, None, None)
     r = sensor.missing_ratio(parsed).collect()[0]
     assert (r.n_rows, r.n_missing, r.pct) == (0, 0, None)
+
+
+def test_activity_training_laws(spark, sf_dir):
+    rows = sensor.sensor_activity_training(spark, sf_dir).collect()
+    counts = {r.activity_id: r.n for r in sensor.activity_distribution(spark, sf_dir).collect()}
+    assert {r.activity_id: r.n_rows for r in rows} == counts
+    assert all(r.n_correct <= r.n_test <= r.n_rows for r in rows)
+    assert sum(r.n_correct for r in rows) > max(r.n_test for r in rows)
