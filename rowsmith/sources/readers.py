@@ -88,14 +88,19 @@ def zip_rows(left: DataFrame, right: DataFrame, group_cols: list[str], seq_col:
 
 def text_folder_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, value``: the numbered lines, from 1, of every text
-    file in a folder, as the parsers here take them.
+    file in a folder and those below it, as the parsers here take them.
 
+    ``file_name`` is relative to the folder. Only a line feed ends a line.
     Lines are numbered within each block of a file that Spark reads as one
     task, and shifted by the lines of the blocks before, so a large file is
     never in one task.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = files.makeQualified(folder).toUri().getPath().rstrip("/") + "/"
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.substring(full, F.locate(root, full) + len(root), F.length(full)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         "value",

@@ -65,3 +65,11 @@ def test_lines_of_a_folder_are_numbered_across_blocks(spark, tmp_path):
         assert readers.read_lines(spark, str(tmp_path)).rdd.getNumPartitions() > 4
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_text_folder_keeps_names_and_carriage_returns(spark, tmp_path):
+    (tmp_path / "day 1+2").mkdir()
+    (tmp_path / "day 1+2" / "a%20b.dat").write_bytes(b"x \r\n\n y\rz\n")
+    (tmp_path / "c.dat").write_bytes(b"last\n")
+    got = sorted(map(tuple, readers.text_folder_lines(spark, str(tmp_path)).collect()))
+    assert got == [("c.dat", 1, "last"), ("day 1+2/a%20b.dat", 1, "x \r"), ("day 1+2/a%20b.dat", 2, ""), ("day 1+2/a%20b.dat", 3, " y\rz")]
