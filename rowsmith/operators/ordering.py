@@ -61,8 +61,3 @@ def top_rows(df: DataFrame, k: int, by: str, tie_break: str) -> DataFrame:
     """The ``k`` rows with the largest ``by``; ties go to the smaller
     ``tie_break``."""
     return df.orderBy(F.desc(by), F.asc(tie_break)).limit(k)
-
-
-def best_row(df: DataFrame, by: str, tie_break: str) -> DataFrame:
-    """The row with the largest ``by``; ties go to the smaller ``tie_break``."""
-    return top_rows(df, 1, by, tie_break)

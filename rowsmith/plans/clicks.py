@@ -32,13 +32,10 @@ def mined_sequences(v: DataFrame) -> DataFrame:
     return P.frequent_sequences(P.to_sequences(v), "sequence", SEQUENCE_SUPPORT, MAX_PATTERN_LENGTH)
 
 
-def click_sequence_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_sequence_parse(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
     """Valid visits; malformed non-comment lines are written to a
     quarantine table in the same pass."""
-    out = JobOutput(spark, "click_sequence_parse")
-    ing = _ingest(out, read_table(spark, data_dir, "click_lines"))
-    out.write("quarantine", ing.quarantine)
-    return ing.rows
+    return _ingest(out or JobOutput(spark, "click_sequence_parse"), read_table(spark, data_dir, "click_lines")).rows
 
 
 def _ingest(out: JobOutput, lines: DataFrame):
@@ -48,7 +45,9 @@ def _ingest(out: JobOutput, lines: DataFrame):
         .when(F.col("kind") == "invalid", F.lit(INVALID))
         .otherwise(F.lit(SKIPPED))
     )
-    return ingest(out, "visits", tagged, status, KEY, ["items"], dedupe=False)
+    ing = ingest(out, "visits", tagged, status, KEY, ["items"])
+    out.write("quarantine", ing.quarantine)
+    return ing
 
 
 def click_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +119,6 @@ def click_pattern_mining(spark: SparkSession, data_dir: str, out: JobOutput | No
     """
     out = out or JobOutput(spark, "click_pattern_mining")
     ing = _ingest(out, read_table(spark, data_dir, "click_lines"))
-    out.write("quarantine", ing.quarantine)
     v = ing.rows
     model = P.fit_itemsets(P.to_baskets(v), "basket", ITEMSET_SUPPORT, RULE_CONFIDENCE)
     out.write("frequent_itemsets", P.frequent_itemsets(model))
@@ -155,7 +153,6 @@ def click_page_recommendations(spark: SparkSession, data_dir: str, out: JobOutpu
     quarantine and the rules."""
     out = out or JobOutput(spark, "click_page_recommendations")
     ing = _ingest(out, read_table(spark, data_dir, "click_lines"))
-    out.write("quarantine", ing.quarantine)
     baskets = P.to_baskets(ing.rows)
     rules = out.write("association_rules", P.association_rules(P.fit_itemsets(baskets, "basket", ITEMSET_SUPPORT, RULE_CONFIDENCE)))
     return P.recommended_items(baskets, rules, KEY).withColumnRenamed("item", "page")

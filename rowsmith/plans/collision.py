@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 
 from rowsmith.operators import metrics, models
 from rowsmith.operators.network import predict_network, train_network
-from rowsmith.operators.ordering import first_rows
+from rowsmith.operators.ordering import first_rows, top_rows
 from rowsmith.operators.reshape import rows_of, transpose_arrays
 from rowsmith.plans.common import INVALID, VALID, JobOutput, ingest
 from rowsmith.sources.collision import KEY, N_FEATURES, parse_collision_lines, tag_collision_lines
@@ -99,10 +99,10 @@ def matrix_density(rows: DataFrame, n: int = N_FEATURES) -> DataFrame:
 # ------------------------------------------------------------------ queries
 
 
-def collision_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def collision_csv_parse(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
     """Parse lines into label and 28 features; malformed lines are written
     to a quarantine table in the same pass."""
-    out = JobOutput(spark, "collision_csv_parse")
+    out = out or JobOutput(spark, "collision_csv_parse")
     return _ingest(out, read_table(spark, data_dir, "collision_lines")).rows
 
 
@@ -110,7 +110,7 @@ def _ingest(out: JobOutput, lines: DataFrame):
     # Copies are identical lines: drop them before parsing.
     tagged = tag_collision_lines(lines.dropDuplicates(KEY))
     status = F.when(F.col("is_valid"), F.lit(VALID)).otherwise(F.lit(INVALID))
-    ing = ingest(out, "collision_rows", tagged, status, KEY, ["label", "features"], dedupe=False)
+    ing = ingest(out, "collision_rows", tagged, status, KEY, ["label", "features"])
     out.write("quarantine", ing.quarantine)
     return ing
 
@@ -287,23 +287,23 @@ def boosted_grid_search(spark: SparkSession, data_dir: str, grid: dict | None =
     return spark.createDataFrame([tuple(r[f.name] for f in BOOSTED_SCHEMA) for r in results], BOOSTED_SCHEMA)
 
 
-def forest_grid_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forest_grid_search(spark, data_dir).orderBy(F.desc("auc"), "grid_idx").limit(1)
+def forest_grid_best(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    return top_rows(forest_grid_search(spark, data_dir, grid), 1, "auc", "grid_idx")
 
 
-def boosted_grid_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    return boosted_grid_search(spark, data_dir).orderBy(F.desc("auc"), "grid_idx").limit(1)
+def boosted_grid_best(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    return top_rows(boosted_grid_search(spark, data_dir, grid), 1, "auc", "grid_idx")
 
 
-def boosted_grid_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    return boosted_grid_search(spark, data_dir).orderBy(F.desc("auc"), "grid_idx").limit(10)
+def boosted_grid_top10(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+    return top_rows(boosted_grid_search(spark, data_dir, grid), 10, "auc", "grid_idx")
 
 
-def collision_tree_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def collision_tree_evaluation(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
     """The whole tree job: parse with quarantine, seeded split, depth-5 gini
     tree, hold-out scoring; writes the tree text and the test error and
     AUC, returns the confusion report."""
-    out = JobOutput(spark, "collision_tree_evaluation")
+    out = out or JobOutput(spark, "collision_tree_evaluation")
     ing = _ingest(out, read_table(spark, data_dir, "collision_lines"))
     split = out.write("split_rows", models.seeded_split(ing.rows, KEY, SEED), partition_by=["split"])
     train = split.where(F.col("split") == "train").drop("split")
@@ -341,11 +341,11 @@ def network_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(net.layer_rows(), "layer int, units int, kind string")
 
 
-def collision_network_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def collision_network_training(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
     """The whole classification job: parse with quarantine, seeded 80/20
     split, one epoch of the three-layer rectifier network, and quality on
     both splits; writes the layer summary."""
-    out = JobOutput(spark, "collision_network_training")
+    out = out or JobOutput(spark, "collision_network_training")
     ing = _ingest(out, read_table(spark, data_dir, "collision_lines"))
     split = out.write("split_rows", models.seeded_split(ing.rows, KEY, SEED), partition_by=["split"])
     train = split.where(F.col("split") == "train").drop("split")
@@ -385,6 +385,6 @@ def class_pairs(rows: DataFrame) -> DataFrame:
     return zipped.select("pair_idx", *[F.col(side)[c].alias(f"{name}_{c}") for name, side in sides for c in (*KEY, "features")])
 
 
-def collision_class_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = JobOutput(spark, "collision_class_pairs")
+def collision_class_pairs(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    out = out or JobOutput(spark, "collision_class_pairs")
     return class_pairs(_ingest(out, read_table(spark, data_dir, "collision_lines")).rows)

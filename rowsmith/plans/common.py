@@ -93,7 +93,6 @@ def ingest(
     status: "F.Column",
     key: list[str],
     value_cols: list[str],
-    dedupe: bool,
 ) -> Ingested:
     """Write accepted rows and rejected lines in one pass over the input.
 
@@ -103,10 +102,7 @@ def ingest(
     so readers of either part scan only that part. Raw text is kept only for
     rejected lines.
     """
-    rows = tagged.withColumn("status", status)
-    if dedupe:
-        rows = rows.dropDuplicates(key)
-    rows = rows.select(
+    rows = tagged.withColumn("status", status).select(
         *key,
         F.when(F.col("status") == INVALID, F.col("value")).alias("value"),
         *value_cols,

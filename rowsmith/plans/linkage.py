@@ -39,15 +39,15 @@ def _ingest(out: JobOutput, lines: DataFrame):
         .when(F.col("kind") == "invalid", F.lit(INVALID))
         .otherwise(F.lit(SKIPPED))
     )
-    ing = ingest(out, "pairs", tagged, status, KEY, COLUMNS, dedupe=False)
+    ing = ingest(out, "pairs", tagged, status, KEY, COLUMNS)
     out.write("quarantine", ing.quarantine)
     return ing
 
 
-def linkage_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def linkage_csv_load(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
     """Typed pairs; malformed data lines are written to a quarantine table
     in the same pass."""
-    return _ingest(JobOutput(spark, "linkage_csv_load"), read_table(spark, data_dir, "linkage_lines")).rows
+    return _ingest(out or JobOutput(spark, "linkage_csv_load"), read_table(spark, data_dir, "linkage_lines")).rows
 
 
 def linkage_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +82,11 @@ def linkage_field_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_per_column(pairs(spark, data_dir), COLUMNS)
 
 
-def linkage_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def linkage_summary_report(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
     """The whole record-linkage job: load once (pairs and quarantine in one
     pass), then preview, selected and long summaries and match counts, all
     written; the full summary is computed once and returned."""
-    out = JobOutput(spark, "linkage_summary_report")
+    out = out or JobOutput(spark, "linkage_summary_report")
     rows = _ingest(out, read_table(spark, data_dir, "linkage_lines")).rows
     out.write("preview", first_rows(rows, PREVIEW_ROWS, KEY))
     summary = out.write("summary", describe_numeric(rows, NUMERIC_COLUMNS))

@@ -9,10 +9,15 @@ count once; null, and NaN in double columns, are missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rowsmith.operators import metrics, models
 from rowsmith.operators.profiling import (
     approx_levels,
     column_profile,
@@ -34,6 +39,10 @@ PROGRESS_COLUMNS = [
     "total_pymnt", "total_pymnt_inv", "total_rec_int", "total_rec_late_fee",
     "total_rec_prncp",
 ]
+# Known only once a loan has ended, so no model may read them.
+OUTCOME_COLUMNS = ["loan_status", "collection_recovery_fee"]
+# Numbers written with a percent sign.
+PERCENT_COLUMNS = ["int_rate", "revol_util"]
 MAX_LEVELS, MAX_LEVEL_RATIO = 10_000, 0.95
 
 
@@ -108,16 +117,16 @@ def loan_column_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_per_column(loans(spark, data_dir))
 
 
-def loan_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = JobOutput(spark, "loan_model_columns").write("loans_distinct", loans(spark, data_dir))
+def loan_model_columns(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    df = (out or JobOutput(spark, "loan_model_columns")).write("loans_distinct", loans(spark, data_dir))
     return model_columns(df, triage(df))
 
 
-def loan_column_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_column_triage(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
     """The whole triage job: de-duplicate once (written), classify every
     column, write the categorical level counts and the cleaned table, and
     return the classification."""
-    out = JobOutput(spark, "loan_column_triage")
+    out = out or JobOutput(spark, "loan_column_triage")
     df = out.write("loans_distinct", loans(spark, data_dir))
     triaged = out.write("column_triage", triage(df))
     out.write(
@@ -137,3 +146,60 @@ def loan_status_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = one.groupBy("grade", "loan_status").agg(F.count(F.lit(1)).alias("n_loans"))
     share = 100 * F.col("n_loans") / F.sum("n_loans").over(Window.partitionBy("grade"))
     return counts.withColumn("pct", share)
+
+
+def _inputs(df: DataFrame) -> list[Column]:
+    """Columns of ``df`` as a model takes them: numbers, each with a flag that
+    tells whether it is missing, and categories."""
+    found = []
+    for name, kind in df.dtypes:
+        value = F.col(name)
+        if name in PERCENT_COLUMNS and kind == "string":
+            value = F.regexp_extract(value, r"^\s*([0-9.]+)\s*%?\s*$", 1).try_cast("double")
+        elif kind == "string":
+            found.append(value)
+            continue
+        value = F.nanvl(value.cast("double"), F.lit(None))
+        found += [value.alias(name), value.isNull().alias(f"{name}_missing")]
+    return found
+
+
+def loan_default_training(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+    """The whole loan job: triage the columns, train a logistic regression on
+    loans that were repaid or charged off to tell which, and measure it on a
+    fifth of them. Loans that still run have no outcome and are left out.
+
+    Both classes weigh the same in training. Returns one row: ``n_train,
+    n_test, n_charged_off`` (of the test loans), ``precision`` and ``recall``
+    at a score of 0.5, and ``auc`` of the score. Writes the triage, the split
+    rows and the scored test loans.
+    """
+    out = out or JobOutput(spark, "loan_default_training")
+    df = out.write("loans_distinct", loans(spark, data_dir))
+    kept = model_columns(df, out.write("column_triage", triage(df))).drop(*OUTCOME_COLUMNS)
+    label = F.when(F.col("loan_status") == "Charged Off", 1.0).when(F.col("loan_status") == "Fully Paid", 0.0)
+    ended = df.select("id", label.alias("label"), *_inputs(kept)).where("label is not null")
+    rows = out.write("split_rows", models.seeded_split(ended, ["id"]))
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    n, bad = train.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
+    weight = F.when(F.col("label") == 1, (n - bad) / max(1, bad)).otherwise(1.0)
+    inputs = [c for c in rows.columns if c not in ("id", "label", "split")]
+    model = Pipeline(
+        stages=[
+            FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1 << 14),
+            LogisticRegression(weightCol="weight", regParam=0.1, maxIter=50),
+        ]
+    ).fit(train.withColumn("weight", weight))
+    score = vector_to_array("probability")[1].alias("score")
+    scored = out.write("scored_test_loans", model.transform(test).select("id", "label", score, "prediction"))
+    cells = metrics.confusion_cells(scored)
+    auc = metrics.roc_auc(scored.withColumn("all", F.lit(0)), "all").select("auc")
+    taken, positive = F.col("tp") + F.col("fp"), F.col("tp") + F.col("fn")
+    return cells.join(auc, how="left").select(
+        F.lit(n).cast("bigint").alias("n_train"),
+        F.col("n").alias("n_test"),
+        positive.alias("n_charged_off"),
+        F.when(taken > 0, F.col("tp") / taken).alias("precision"),
+        F.when(positive > 0, F.col("tp") / positive).alias("recall"),
+        "auc",
+    )

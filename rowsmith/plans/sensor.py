@@ -259,10 +259,10 @@ def sensor_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_segments(sensor_rows(spark, data_dir))
 
 
-def sensor_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_log_parse(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
     """Parse raw lines into 41 typed value columns; invalid lines go to a
     quarantine table (file, line number, raw text) in the same pass."""
-    out = JobOutput(spark, "sensor_log_parse")
+    out = out or JobOutput(spark, "sensor_log_parse")
     parsed = _ingest(out, read_table(spark, data_dir, "sensor_lines"))
     return parsed.rows
 
@@ -272,7 +272,9 @@ def _ingest(out: JobOutput, lines: DataFrame):
     # shuffle then carries the raw text only, and parsing runs once per line.
     tagged = tag_sensor_lines(lines.dropDuplicates(KEY))
     status = F.when(F.col("is_valid"), F.lit(VALID)).otherwise(F.lit(INVALID))
-    return ingest(out, "sensor_rows", tagged, status, KEY, VALUE_COLUMNS, dedupe=False)
+    parsed = ingest(out, "sensor_rows", tagged, status, KEY, VALUE_COLUMNS)
+    out.write("quarantine", parsed.quarantine)
+    return parsed
 
 
 def sensor_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +349,6 @@ def sensor_missing_report(spark: SparkSession, data_dir: str, out: JobOutput | N
     rows = parsed.rows
     names = activity_names(spark, data_dir)
 
-    out.write("quarantine", parsed.quarantine)
     lines = parsed.lines.withColumn("is_valid", F.col("status") == VALID)
     out.write("file_counts", file_line_counts(lines))
     by_activity = out.write("missing_by_activity", missing_by_activity(rows, names))
@@ -388,7 +389,6 @@ def sensor_activity_training(spark: SparkSession, data_dir: str, out: JobOutput
     quarantine, the split rows and the scored test rows."""
     out = out or JobOutput(spark, "sensor_activity_training")
     parsed = _ingest(out, read_table(spark, data_dir, "sensor_lines"))
-    out.write("quarantine", parsed.quarantine)
     filled = impute(parsed.rows).select(*KEY, "activityId", F.array(*NON_LABEL_COLUMNS).alias("features"))
     split = out.write("split_rows", models.seeded_split(filled, KEY))
     indexer = models.label_indexer("activityId", "label").fit(split)

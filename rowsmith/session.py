@@ -43,8 +43,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    if path.startswith("file:"):
-        path = path[len("file:"):]
     return path
 
 

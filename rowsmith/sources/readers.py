@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from rowsmith.functions.columns import DECIMAL_RE, strip_ws
 from rowsmith.operators.ordering import with_row_index
+from rowsmith.session import job_dir
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +94,8 @@ def text_folder_lines(spark: SparkSession, path: str) -> DataFrame:
     ``file_name`` is relative to the folder. Only a line feed ends a line.
     Lines are numbered within each block of a file that Spark reads as one
     task, and shifted by the lines of the blocks before, so a large file is
-    never in one task.
+    never in one task. How files are cut depends on the executors there are, so
+    the lines are stored with their blocks before they are numbered.
     """
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -105,9 +107,12 @@ def text_folder_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_id"),
         "value",
     )
+    schema, stored = lines.schema, job_dir(spark, "text_folder_lines")
+    lines.write.parquet(stored)
+    lines = spark.read.schema(schema).parquet(stored)
     sizes = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return lines.join(F.broadcast(blocks), ["file_name", "_block"]).select(
+    return lines.join(blocks, ["file_name", "_block"]).select(
         "file_name", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value"
     )
