@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowsmith.llm.decontamination import find_test_passages, with_verdict
 from rowsmith.llm.documents import stored, table
 from rowsmith.llm.jaccard_forest import near_duplicates
-from rowsmith.llm.language_id import UNKNOWN, identify, train_on_documents
+from rowsmith.llm.language_id import UNKNOWN, any_language, identify, train_on_documents
 from rowsmith.llm.line_windows import remove_repeated_windows
 from rowsmith.llm.merge_automaton import encode_documents
 
@@ -27,9 +27,11 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter."""
+    """Drop documents in no language: those without a letter. Where no document
+    names its language, none can be learned, and all others stay."""
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    found = identify(rows, train_on_documents(docs))
+    model = train_on_documents(docs)
+    found = identify(rows, model if model.languages else any_language())
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

@@ -63,6 +63,11 @@ class LanguageModel:
         return self.languages[int(p.argmax())], float(p.max())
 
 
+def any_language() -> LanguageModel:
+    """A model that only tells texts with letters (``mul``) from those without."""
+    return LanguageModel(["mul"], np.ones(1 << FEATURE_BITS), np.zeros((1 << FEATURE_BITS, 1), np.float32))
+
+
 def scaled(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     x = counts * idf
     return x / max(np.linalg.norm(x), 1e-12)

@@ -17,6 +17,14 @@ def test_stages_keep_clean_documents(spark, small_dir):
     assert docs.where("size(ids) = 0").count() == 0
 
 
+def test_documents_without_any_language_stay(spark, small_dir):
+    # Made-up rows.
+    rows = [(i, text, None) for i, text in enumerate(["one two three", "vier fünf", "12 ?", "", None, "six"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, small_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5]
+
+
 def test_odd_rows_and_no_rows(spark, small_dir):
     schema = "doc_id long, text string, lang string, source string, n_chars long, score int"
     # Made-up rows: no text, no letters, no id, repeated rows.
