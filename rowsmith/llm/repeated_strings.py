@@ -11,12 +11,16 @@ anchors, so the work is dealt out by anchor:
    a match each has in an earlier document (the longest previous factor);
 3. join what is covered to the documents and cut it out.
 
-Copies within a task are joined before anything is sent, so a passage that a
-third of all documents share costs one row for each task and not for each copy.
+Copies within a slab of text are joined before anything is sent, so a passage
+that a third of all documents share is sent once for each slab and not for each
+copy. Where it borders on different text in each document, many different
+segments share an anchor. The strings of such crowded anchors are dealt out one
+by one, by their own hash.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +35,8 @@ SPAN = LENGTH - GRAM + 1  # pieces that a string has
 #: Bytes of text that are worked on at a time, at least one document, and bytes
 #: of text for each task that compares anchors or segments.
 SLAB_BYTES, TASK_BYTES = 1 << 20, 24 << 20
+#: An anchor that more different segments share than this is crowded.
+CROWD = 1 << 14
 PLACE_BITS = np.uint64(28)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,6 +76,13 @@ def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return piece[place[first]], doc[first], first, last + LENGTH
 
 
+def content_hashes(text: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of parts of ``text``, equal for equal parts."""
+    power, back = (np.cumprod(np.append(np.uint64(1), np.full(len(text), x, np.uint64))) for x in (MIX, pow(int(MIX), -1, 1 << 64)))
+    total = np.append(np.uint64(0), np.cumsum((text + np.uint64(1)) * power[:-1]))
+    return (total[stop] - total[first]) * back[first]
+
+
 def earlier_matches(strings: np.ndarray, docs: np.ndarray, enough: int) -> np.ndarray:
     """Longest previous factors: for each suffix (a row of ``strings``, cut to
     one length) how long a match it has in a document with a smaller number.
@@ -125,75 +138,112 @@ def _column(group: pa.Table, name: str, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(group[name].to_pylist()), dtype)
 
 
-def shared_anchors(docs: DataFrame, tasks: int) -> DataFrame:
-    """Places (``doc``, ``at``) of anchors that another document has too."""
+def shared_anchors(docs: DataFrame, tasks: int, crowd: int) -> DataFrame:
+    """Places (``doc``, ``at``) of anchors that another document has too.
+
+    Each anchor with more than about ``crowd`` different segments also gives a
+    row with its hash as ``doc`` and -1 as ``at``.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, ends, ids, _ in _slabs(batches):
-            piece, doc, first, _ = anchors(text, ends)
+            piece, doc, first, stop = anchors(text, ends)
             if not len(piece):
                 continue
             at = (first - np.concatenate(([0], ends))[doc]).astype("i4")
+            content = content_hashes(text, first, stop)
+            order = np.lexsort((content, piece))
+            new = (np.diff(piece[order]) != 0) | (np.diff(content[order]) != 0)
             order = np.lexsort((ids[doc], piece))
             piece, who, at = piece[order], ids[doc][order], at[order]
             start = np.flatnonzero(np.concatenate(([True], piece[1:] != piece[:-1])))
             count = np.diff(np.append(start, len(piece)))
             known = np.repeat(who[start] != who[start + count - 1], count)
-            # Of anchors known to be shared, one place tells the other tasks.
+            # Of anchors known to be shared, one place tells the other tasks, with
+            # 1 + log2 of how many different segments there are. The others are -1.
             one = np.isin(np.arange(len(piece)), start, assume_unique=True)
-            state = np.where(known, np.where(one, 1, 2), 0)
+            power = np.repeat(1 + np.ceil(np.log2(np.add.reduceat(np.append(1, new), start))), count)
+            state = np.where(known, np.where(one, power, -1), 0)
             task = (piece % np.uint64(tasks)).astype("i4")
-            spread = state == 2
+            spread = state == -1
             task[spread] = np.arange(spread.sum()) * tasks // max(1, spread.sum())
             yield from _by_task(task, piece=piece, doc=who, at=at, state=state.astype("i1"))
 
     def compare(group: pa.Table) -> pa.Table:
         piece, doc, at, state = (_column(group, *c) for c in (("piece", "u8"), ("doc", "i8"), ("at", "i4"), ("state", "i1")))
-        asked = np.flatnonzero(state < 2)
+        asked = np.flatnonzero(state >= 0)
         order = asked[np.lexsort((doc[asked], piece[asked]))]
-        shared = state == 2
+        shared, crowded = state == -1, piece[:0]
         if len(order):
             start = np.flatnonzero(np.concatenate(([True], piece[order][1:] != piece[order][:-1])))
             stop = np.append(start[1:], len(order))
-            many = (doc[order[start]] != doc[order[stop - 1]]) | (np.maximum.reduceat(state[order], start) == 1)
+            many = (doc[order[start]] != doc[order[stop - 1]]) | (np.maximum.reduceat(state[order], start) > 0)
             shared[order] = np.repeat(many, stop - start)
-        return pa.table({"doc": doc[shared], "at": at[shared]})
+            segments = np.add.reduceat(np.int64(1) << np.maximum(state[order].astype(np.int64) - 1, 0), start)
+            crowded = piece[order[start[many & (segments > crowd)]]]
+        return pa.table({"doc": np.append(doc[shared], crowded.view("i8")), "at": np.append(at[shared], np.full(len(crowded), -1, "i4"))})
 
     sent = docs.mapInArrow(send, "task int, piece binary, doc binary, at binary, state binary")
     return sent.groupBy("task").applyInArrow(compare, "doc long, at int")
 
 
-def covered_spans(docs: DataFrame, tasks: int) -> DataFrame:
-    """Spans (``doc``, ``start``, ``stop``) of strings that an earlier document
-    has. ``docs`` has ``doc``, ``text`` and ``places`` of shared anchors."""
+def later_copies(raw: bytes, first: np.ndarray, stop: np.ndarray, who: np.ndarray) -> np.ndarray:
+    """Which of these parts of ``raw`` a document with a smaller id has too."""
+    parts = [raw[a:b] for a, b in zip(first.tolist(), stop.tolist())]
+    earliest: dict[bytes, int] = {}
+    for s, d in zip(parts, who.tolist()):
+        if earliest.setdefault(s, d) > d:
+            earliest[s] = d
+    return who > np.fromiter(map(earliest.__getitem__, parts), np.int64, len(parts))
+
+
+def dealt_segments(docs: DataFrame, tasks: int, crowded: np.ndarray) -> DataFrame:
+    """Segments of ``docs`` (``doc``, ``text`` and ``places`` of shared anchors)
+    by the task that compares them. Anchors in ``crowded`` give single strings."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, ends, ids, places in _slabs(batches):
             piece, doc, first, stop = anchors(text, ends)
             base = np.concatenate(([0], ends))
-            wanted = [p.values.to_numpy() + base[i] for i, p in enumerate(places) if len(p)]
+            wanted = [(at := p.values.to_numpy())[at >= 0] + base[i] for i, p in enumerate(places) if len(p)]
             keep = np.isin(first, np.concatenate(wanted)) if wanted else np.zeros(len(first), bool)
             piece, doc, first, stop = piece[keep], doc[keep], first[keep], stop[keep]
             if not len(piece):
                 continue
-            raw, who = text.tobytes(), ids[doc]
-            segments = [raw[a:b] for a, b in zip(first.tolist(), stop.tolist())]
-            earliest: dict[bytes, int] = {}
-            for s, d in zip(segments, who.tolist()):
-                if earliest.setdefault(s, d) > d:
-                    earliest[s] = d
-            later = who > np.fromiter(map(earliest.__getitem__, segments), np.int64, len(segments))
+            raw = text.tobytes()
             # A later copy is covered whole: it needs no comparison.
+            later = later_copies(raw, first, stop, ids[doc])
+            single = np.isin(piece, crowded) & ~later
+            if single.any():
+                count = np.where(single, stop - first - LENGTH + 1, 1)
+                inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                piece, doc, first, stop, later, single = (np.repeat(x, count) for x in (piece, doc, first, stop, later, single))
+                first = first + inside
+                stop[single] = first[single] + LENGTH
+                piece[single] = [zlib.crc32(raw[a : a + LENGTH]) for a in first[single].tolist()]
+                later[single] = later_copies(raw, first[single], stop[single], ids[doc[single]])
+                # Later copies that touch are sent as one.
+                new = np.flatnonzero(np.append(True, ~(later[1:] & later[:-1] & (doc[1:] == doc[:-1]) & (first[1:] <= stop[:-1]))))
+                stop = np.maximum.reduceat(stop, new)
+                piece, doc, first, later = (x[new] for x in (piece, doc, first, later))
+            who = ids[doc]
             task = (piece % np.uint64(tasks)).astype("i4")
             task[later] = np.arange(later.sum()) * tasks // max(1, later.sum())
-            held = np.empty(len(segments), object)
-            held[:] = [b"" if gone else s for s, gone in zip(segments, later)]
+            held = np.empty(len(piece), object)
+            held[:] = [b"" if gone else raw[a:b] for a, b, gone in zip(first.tolist(), stop.tolist(), later)]
             start, size = (first - base[doc]).astype("i4"), (stop - first).astype("i4")
             order = np.argsort(task, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(task[order])) + 1):
                 columns = {"piece": piece, "doc": who, "start": start, "size": size, "later": later}
                 yield pa.RecordBatch.from_pydict({"task": pa.array([task[part[0]]], pa.int32())} | {k: [v[part].tobytes()] for k, v in columns.items()} | {"text": [b"".join(held[part])]})
 
+    return docs.mapInArrow(send, "task int, piece binary, doc binary, start binary, size binary, later binary, text binary")
+
+
+def covered_spans(segments: DataFrame) -> DataFrame:
+    """Spans (``doc``, ``start``, ``stop``) of strings that an earlier document
+    has, from ``dealt_segments``."""
+
     def compare(group: pa.Table) -> pa.Table:
         piece, doc, start, size, later = (_column(group, *c) for c in (("piece", "u8"), ("doc", "i8"), ("start", "i4"), ("size", "i4"), ("later", "?")))
         raw = b"".join(group["text"].to_pylist())
@@ -232,8 +282,7 @@ def covered_spans(docs: DataFrame, tasks: int) -> DataFrame:
         doc, start, stop = (np.concatenate(x) for x in zip(*out))
         return pa.table({"doc": doc.astype("i8"), "start": start.astype("i4"), "stop": stop.astype("i4")})
 
-    sent = docs.mapInArrow(send, "task int, piece binary, doc binary, start binary, size binary, later binary, text binary")
-    return sent.groupBy("task").applyInArrow(compare, "doc long, start int, stop int")
+    return segments.groupBy("task").applyInArrow(compare, "doc long, start int, stop int")
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -250,9 +299,10 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     rows = keyed_text(docs, id_col, text_col)
     plain = rows.select(F.coalesce(F.col("doc").cast("long"), F.lit(least)).alias("doc"), "text")
     tasks = 1 + (plain.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // TASK_BYTES
-    places = shared_anchors(plain, tasks).groupBy("doc").agg(F.collect_list("at").alias("places"))
+    places = shared_anchors(plain, tasks, CROWD).groupBy("doc").agg(F.collect_list("at").alias("places"))
     places = stored(places)
-    spans = covered_spans(plain.join(places, "doc"), tasks)
+    crowded = np.array([r.doc for r in places.where(F.array_contains("places", -1)).select("doc").collect()], np.int64).view(np.uint64)
+    spans = covered_spans(dealt_segments(plain.join(places, "doc"), tasks, crowded))
     spans = stored(spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
     span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 

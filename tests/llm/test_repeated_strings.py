@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from rowsmith.llm import repeated_strings
 from rowsmith.llm.repeated_strings import earlier_matches, remove_repeated_strings, repeated_string_report
 
@@ -51,9 +53,32 @@ def test_random_overlaps_in_many_tasks_and_odd_rows(spark, monkeypatch):
     rows += [(150, "a" * 200), (151, "a" * 70), (152, "\0" * 60), (153, "\0" * 49), (154, ""), (155, "ab" * 99)]
     rng.shuffle(rows)
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows] + [(156, None, 1), (150, "a" * 200, 1)], "doc_id long, text string, spans int").repartition(5)
-    got = {r.doc: (r.n_bytes, len(r.spans), hashlib.sha256(r.kept).hexdigest()) for r in remove_repeated_strings(docs).collect()}
     want = {d: (n, s, h) for d, n, _, s, h in plain([(i, t.encode()) for i, t in rows] + [(156, b"")])}
-    assert got == want
+    for crowd in (repeated_strings.CROWD, 8, 0):
+        monkeypatch.setattr(repeated_strings, "CROWD", crowd)
+        got = {r.doc: (r.n_bytes, len(r.spans), hashlib.sha256(r.kept).hexdigest()) for r in remove_repeated_strings(docs).collect()}
+        assert got == want
     assert remove_repeated_strings(docs.limit(0)).count() == 0
     null = spark.createDataFrame([(None, "q" * 60), (1, "q" * 60)], "doc_id long, text string")
     assert {r.doc: len(r.kept) for r in remove_repeated_strings(null).collect()} == {None: 60, 1: 0}
+
+
+def test_edges_of_a_common_passage_are_spread(spark, monkeypatch):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    passage = letters(60)
+    rows = [(i, letters(60) + passage + letters(60)) for i in range(600)]
+    sizes = []
+    deal = repeated_strings.covered_spans
+
+    def measured(segments):
+        sizes.extend(r.n for r in segments.groupBy("task").agg(F.sum(F.octet_length("text")).alias("n")).collect())
+        return deal(segments)
+
+    monkeypatch.setattr(repeated_strings, "covered_spans", measured)
+    monkeypatch.setattr(repeated_strings, "TASK_BYTES", 5_000)
+    monkeypatch.setattr(repeated_strings, "CROWD", 100)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc: hashlib.sha256(r.kept).hexdigest() for r in remove_repeated_strings(docs).collect()}
+    assert got == {d: h for d, *_, h in plain([(i, t.encode()) for i, t in rows])}
+    assert len(sizes) > 15 and max(sizes) < 2 * np.mean(sizes)
