@@ -23,8 +23,10 @@ from rowsmith.llm.characters import code_points
 from rowsmith.llm.documents import keyed_text, table
 from rowsmith.llm.language_id import id_remainder
 
-#: The model is fitted on about this many documents, chosen by a hash.
-TRAIN_DOCS = 6000
+#: The model is fitted on about this many documents of any kind and, chosen
+#: apart from them, this many trusted ones, or all if there are fewer. Both are
+#: chosen by a hash of their ids.
+TRAIN_DOCS, TRUSTED_DOCS = 6000, 2000
 STEPS, RATE, L2 = 600, 0.02, 1e-3
 #: Used where labels can't tell the share of good texts: all are positive.
 DEFAULT_PRIOR = 0.7
@@ -108,20 +110,21 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     estimate the class prior. None if no text is trusted or there is none."""
     counts = labels.agg(F.count("quality"), F.sum(F.col("quality").cast("long"))).first()
     prior = min(0.99, counts[1] / counts[0]) if counts[0] and 0 < counts[1] < counts[0] else DEFAULT_PRIOR
-    trusted = labels.where("quality = 1").select(F.col("doc").alias("trusted")).distinct()
-    step = max(1, -(-docs.count() // TRAIN_DOCS))
-    sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(step)) == 0).join(trusted, F.col("doc") == F.col("trusted"), "left")
+    one_in = lambda n, bound: F.pmod(F.xxhash64("doc"), F.lit(max(1, -(-n // bound)))) == 0
+    trusted = docs.select("doc").join(labels.where("quality = 1").select("doc"), "doc", "left_semi")
+    chosen = trusted.where(one_in(trusted.count(), TRUSTED_DOCS)).distinct().select(F.col("doc").alias("trusted"))
+    sample = docs.withColumn("any", F.coalesce(one_in(docs.count(), TRAIN_DOCS), F.lit(False)))
+    sample = sample.join(F.broadcast(chosen), F.col("doc") == F.col("trusted"), "left").where("any or trusted is not null")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(t.as_py()).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["good", "x"])
-
-    found = sample.select(F.col("trusted").isNotNull().alias("good"), "text").mapInArrow(run, "good boolean, x binary").collect()
-    found = sorted((bytes(x), good) for good, x in found)
-    rows = np.array([np.frombuffer(x, np.float32) for x, _ in found])
-    good = np.array([g for _, g in found], bool)
-    return fit_positive_unlabelled(rows[good], rows, prior) if good.any() else None
+            rows = [features(t.as_py()).tobytes() for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.binary())], ["good", "any", "x"])
+
+    found = sample.select(F.col("trusted").isNotNull().alias("good"), "any", "text").mapInArrow(run, "good boolean, any boolean, x binary").collect()
+    found = sorted((bytes(x), good, any_) for good, any_, x in found)
+    good, any_ = ([np.frombuffer(row[0], np.float32) for row in found if row[k]] for k in (1, 2))
+    return fit_positive_unlabelled(np.array(good), np.array(any_), prior) if good and any_ else None
 
 
 def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:

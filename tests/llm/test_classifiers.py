@@ -39,6 +39,18 @@ def test_quality_ranks_held_out_labels(spark, sf_dir):
     assert np.mean([p == q for _, q, p in held]) > 0.93
 
 
+def test_few_trusted_texts_among_many_still_teach(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAIN_DOCS", 40)
+    # Made-up texts: sentences, and rows of marks.
+    rows = [(i, f"The {i} cats sat on the mat, and slept." if i % 2 else f"$$ {i} ## {i} !! %% ^^ {i}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in (1, 3, 5)] + [(i, 0) for i in (0, 2, 4)], "doc long, quality int")
+    model = quality.train(docs, labels)
+    assert model is not None
+    score = {r.doc: r.score for r in quality.score_documents(docs.where("doc > 3900").select("text", "doc"), model).collect()}
+    assert min(s for i, s in score.items() if i % 2) > max(s for i, s in score.items() if i % 2 == 0)
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "word"), (3, "word")], "doc long, text string")
     labels = spark.createDataFrame([(3, 1), (4, 0)], "doc long, quality int")
