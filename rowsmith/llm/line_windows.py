@@ -2,17 +2,21 @@
 window, windows overlap, and a window seen before goes.
 
 A copied passage of three or more lines is caught wherever it starts, while a
-single common line (a heading, a separator) stays.
+single common line (a heading, a separator) stays. Fewer lines are a window too
+if they have more than 50 words or are the whole text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm.documents import SPACES, row_key, table
 
 WINDOW_LINES = 3
+#: Fewer lines with more words than this are a window. As some languages write
+#: no spaces, a line has at least a word for every eight characters.
+PASSAGE_WORDS, WORD_CHARS = 50, 8
 
 
 def remove_repeated_windows(
@@ -22,8 +26,9 @@ def remove_repeated_windows(
 
     The first occurrence, by id and then line number, stays. Lines compare
     without white space at their ends. Each cut line also stands earlier, so
-    one copy of everything is left, within a document too. Texts of fewer
-    lines than a window are never changed; a null text counts as empty.
+    one copy of everything is left, within a document too. A text of fewer
+    lines than a window is one window, unless it is blank; a null text counts
+    as empty.
 
     Returns one row per document: ``doc``, ``n_lines``, ``removed`` (sorted
     numbers of the cut lines, from 0) and the remaining ``text``. The column
@@ -35,16 +40,20 @@ def remove_repeated_windows(
         (F.col(carry) if carry else F.lit(None).cast("int")).alias("carried"),
     ).withColumn("key", row_key())
     lines = F.split("text", "\n")
-    parts = rows.select("key", F.transform(lines, lambda x: F.trim(x, F.lit(SPACES))).alias("lines")).where(F.size("lines") >= window)
-    windows = parts.select(
-        "key",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(1), F.size("lines") - window + 1),
-                lambda i: F.unhex(F.md5(F.array_join(F.slice("lines", i, window), "\n"))),
-            )
-        ).alias("line", "hash"),
-    )
+    parts = rows.select("key", F.transform(lines, lambda x: F.trim(x, F.lit(SPACES))).alias("lines"))
+    words = F.transform("lines", lambda x: F.greatest(F.size(F.split(x, f"[{SPACES}]+")), F.ceil(F.length(x) / WORD_CHARS)).cast("int"))
+    parts = parts.withColumn("words", words)
+
+    def starts(size: int) -> Column:
+        """Windows of ``size`` lines: first line, size and hash."""
+        found = F.slice(F.sequence(F.lit(1), F.size("lines")), F.lit(1), F.greatest(F.size("lines") - size + 1, F.lit(0)))
+        if size < window:
+            whole = (F.size("lines") == size) & F.exists("lines", lambda x: x != "")
+            found = F.filter(found, lambda i: whole | (sum(F.get("words", i + k - 1) for k in range(size)) > PASSAGE_WORDS))
+        digest = lambda i: F.unhex(F.md5(F.array_join(F.slice("lines", i, size), "\n")))
+        return F.transform(found, lambda i: F.struct((i - 1).alias("line"), F.lit(size).alias("size"), digest(i).alias("hash")))
+
+    windows = parts.select("key", F.inline(F.concat(*map(starts, range(1, window + 1)))))
     # One row per repeated window; copies are combined before the shuffle.
     first = (
         windows.groupBy("hash")
@@ -53,9 +62,9 @@ def remove_repeated_windows(
         .select("hash", "first")
     )
     later = windows.join(first, "hash").where(F.struct("key", "line") != F.col("first"))
-    covered = later.groupBy("key").agg(F.collect_set("line").alias("starts"))
+    covered = later.groupBy("key").agg(F.collect_set(F.struct("line", "size")).alias("starts"))
     rows = rows.dropDuplicates(["key"]).join(covered, "key", "left")
-    spread = F.transform("starts", lambda s: F.sequence(s, s + window - 1))
+    spread = F.transform("starts", lambda s: F.sequence(s["line"], s["line"] + s["size"] - 1))
     removed = F.coalesce(F.array_sort(F.array_distinct(F.flatten(spread))), F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
     return (

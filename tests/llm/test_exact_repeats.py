@@ -1,6 +1,7 @@
 """Line windows and exact copies against plain Python over the same rows."""
 
 import hashlib
+import re
 from collections import defaultdict
 
 from rowsmith.llm import block_naming
@@ -18,12 +19,16 @@ def plain_windows(rows, size=3):
     seen, out = set(), {}
     for doc, text in sorted(rows):
         lines = text.split("\n")
+        plain = [x.strip(" \t\x0b\x0c\r") for x in lines]
+        words = [max(len(re.split("[ \t\x0b\x0c\r]+", x)), -(-len(x) // 8)) for x in plain]
         gone = set()
-        for i in range(len(lines) - size + 1):
-            window = tuple(x.strip(" \t\x0b\x0c\r") for x in lines[i : i + size])
-            if window in seen:
-                gone |= set(range(i, i + size))
-            seen.add(window)
+        for i in range(len(lines)):
+            for n in range(1, min(size, len(lines) - i) + 1):
+                if n == size or sum(words[i : i + n]) > 50 or (n == len(lines) and any(plain)):
+                    window = tuple(plain[i : i + n])
+                    if window in seen:
+                        gone |= set(range(i, i + n))
+                    seen.add(window)
         out[doc] = (sorted(gone), "\n".join(x for i, x in enumerate(lines) if i not in gone))
     return out
 
@@ -49,6 +54,13 @@ def test_line_windows_on_odd_rows(spark):
     assert ends == {1: [], 2: [0, 1, 2]}
 
 
+def test_short_texts_and_long_lines(spark):
+    long, half, chinese = " ".join(f"w{i}" for i in range(51)), " ".join(f"v{i}" for i in range(26)), "".join(map(chr, range(0x4E00, 0x4E00 + 401)))
+    rows = [(1, f"a\n{long}\nb\n{half}\n{half}x\nc\n{chinese}"), (2, f"d\n{long}\ne"), (3, f"f\n{half}\n{half}x\ng\n{half}"), (4, "one line"), (5, " one line"), (6, "two\nlines"), (7, "two\nlines"), (8, f"h\n{chinese}\ni"), (9, long)]
+    got = {r.doc: r.removed for r in remove_repeated_windows(table_of(spark, rows)).collect()}
+    assert got == {1: [], 2: [1], 3: [1, 2], 4: [], 5: [0], 6: [], 7: [0, 1], 8: [1], 9: [0]}
+
+
 def plain_groups(rows):
     groups = defaultdict(list)
     for doc, text in rows:
