@@ -124,7 +124,7 @@ def find_test_passages(
 ) -> DataFrame:
     """Words of ``docs`` that lie in a phrase of a test item.
 
-    Returns one row per document: ``doc``, ``n_words``, ``spans`` (word
+    Returns one row per input row: ``doc``, ``n_words``, ``spans`` (word
     positions ``start`` to before ``stop``, merged) and ``items`` (ids, as
     sorted strings, of the items with phrases in the document). Null texts
     have no words; an item without words has no phrase.
@@ -164,11 +164,14 @@ def find_test_passages(
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
-    return found.groupBy("doc", "h").agg(
+    merged = found.groupBy("doc", "h").agg(
+        # Every block gives a row for each input row; repeated rows come out as often.
+        F.array_repeat(F.lit(0), (F.count("*") / len(parts)).cast("int")).alias("copies"),
         F.max("n_words").alias("n_words"),
         _merged(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    ).drop("h")
+    )
+    return merged.withColumn("copy", F.explode("copies")).drop("h", "copies", "copy")
 
 
 def with_verdict(found: DataFrame) -> DataFrame:

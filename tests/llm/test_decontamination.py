@@ -55,12 +55,14 @@ def test_short_items_many_blocks_and_odd_rows(spark, monkeypatch):
     rng = random.Random(2)
     docs = [(i, " ".join(rng.choices("a b c É d".split(), k=rng.randrange(40)))) for i in range(60)] + [(60, None), (61, ""), (62, "A, b. C!")]
     items = [(1, "a b c"), (2, "a b"), (3, None), (4, "..."), (5, "c É d a b"), (10, "b a a"), (11, "zz")]
-    frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, spans string")
+    repeated = [docs[0], docs[0], docs[60]]
+    frame = spark.createDataFrame([(i, t, "x") for i, t in docs + repeated], "doc_id long, text string, spans string")
     tests = spark.createDataFrame(items, "item_id long, text string")
     want = {d: (n, sorted(h), f) for d, n, h, f in plain(docs, items, 3)}
     for block in (100, 2):
         monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block)
         found = find_test_passages(frame, tests, phrase_words=3).collect()
         assert {r.doc: (r.n_words, [i for s in r.spans for i in range(s.start, s.stop)], r.items) for r in found} == want
+        assert sorted(r.doc for r in found) == sorted(i for i, _ in docs + repeated)
     assert find_test_passages(frame.limit(0), tests).count() == 0
     assert all(not r.spans for r in find_test_passages(frame, tests.limit(0)).collect())
