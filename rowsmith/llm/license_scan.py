@@ -4,6 +4,7 @@ Words that occur once in both the text and the template are anchors. The
 longest run of anchors in the same order is kept, and the gaps between them
 are aligned in the same way. The share of the template's words that find a
 partner is its coverage, so changed names, dates and line breaks don't matter.
+Words that tell licences apart, such as version numbers, must all be there.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.decontamination import words_of
 from rowsmith.llm.documents import keyed_text, table
-from rowsmith.llm.license_texts import NOTICES
+from rowsmith.llm.license_texts import NOTICES, TELLING
 
 COVERAGE = 0.8
 
@@ -65,6 +66,10 @@ def patience(a: list[bytes], b: list[bytes]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def numbered(word: bytes) -> bool:
+    return any(48 <= c < 58 for c in word)
+
+
 class Templates:
     """Templates with the words by which their places in a text are found."""
 
@@ -77,7 +82,15 @@ class Templates:
                 owners.setdefault(w, set()).add(name)
         self.seeds: dict[bytes, list[int]] = {}
         self.own: list[set[bytes]] = []
+        #: Places of the words that a notice must have.
+        self.needed: list[list[int]] = []
         for t, (_, words) in enumerate(self.all):
+            self.own.append({w for w in words if len(owners[w]) == 1})
+            self.needed.append([j for j, w in enumerate(words) if w.decode() in TELLING or numbered(w)])
+            if needed := {words[j] for j in self.needed[t]}:
+                seed = min(needed, key=lambda w: (words.count(w), w.isdigit(), len(owners[w]), -len(w), w))
+                self.seeds.setdefault(seed, []).append(t)
+                continue
             # A text that covers enough of the template can't lack all of
             # these; words of few licences, and long ones, are rarest.
             spare, count = len(words) * (1 - coverage), Counter(words)
@@ -86,17 +99,32 @@ class Templates:
                 spare -= count[w]
                 if spare < -1e-9:
                     break
-            self.own.append({w for w in words if len(owners[w]) == 1})
+
+    def complete(self, t: int, near: list[tuple[int, int]]) -> bool:
+        """Whether aligned words have all that template ``t`` needs. A number
+        must follow the same word as there, and so must ``general``, as other
+        licences have a word before it. A template that is too short to lack a
+        word must stand word for word."""
+        words, at = self.all[t][1], {j: i for i, j in near}
+        if len(words) * (1 - self.coverage) < 1 - 1e-9 and near[-1][0] - near[0][0] >= len(words):
+            return False
+        close = lambda j: j == 0 or at.get(j - 1) == at[j] - 1
+        return all(j in at and (close(j) or not (numbered(words[j]) or words[j] == b"general")) for j in self.needed[t])
 
     def scan(self, words: list[bytes]) -> list[tuple[str, float, int, int]]:
         """Name, coverage, first word and word after the last of each notice.
         Where several templates fit, the one that explains most words stays."""
         if self.seeds.keys().isdisjoint(words):
             return []
+        have = set(words)
+        able = {t for w in have & self.seeds.keys() for t in self.seeds[w]}
+        able = {t for t in able if sum(map(have.__contains__, self.all[t][1])) / len(self.all[t][1]) >= self.coverage}
+        able = {t for t in able if all(self.all[t][1][j] in have for j in self.needed[t])}
         places: dict[int, list[int]] = {}
-        for i, w in enumerate(words):
+        for i, w in enumerate(words) if able else ():
             for t in self.seeds.get(w, ()):
-                places.setdefault(t, []).append(i)
+                if t in able:
+                    places.setdefault(t, []).append(i)
         found = []
         for t, seeds in places.items():
             name, template = self.all[t]
@@ -110,7 +138,7 @@ class Templates:
                 near = [(i, j) for i, j in pairs if abs((start + i - seed) - (j - template.index(words[seed]))) <= reach // 2 + 2]
                 covered = len(near) / len(template)
                 own = self.own[t]
-                if covered >= self.coverage and 2 * len(own & {template[j] for _, j in near}) >= len(own):
+                if covered >= self.coverage and 2 * len(own & {template[j] for _, j in near}) >= len(own) and self.complete(t, near):
                     first, done = start + near[0][0], start + near[-1][0] + 1
                     found.append((len(near) * covered, name, covered, first, done))
         kept: list[tuple[str, float, int, int]] = []

@@ -20,12 +20,13 @@ def test_alignment_is_increasing_and_long():
 
 
 def test_documents_with_notices(spark, sf_dir):
-    # These four sentences are the only notices in the test documents.
+    # These five sentences are the only notices in the test documents.
     lines = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
         "Released under the MIT License.": "MIT",
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "All rights reserved.": "LicenseRef-all-rights-reserved",
     }
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").collect()
     want = {d.doc_id: sorted(n for line, n in lines.items() for _ in range((d.text or "").count(line))) for d in docs}
@@ -33,6 +34,26 @@ def test_documents_with_notices(spark, sf_dir):
     assert got == want and any(want.values())
 
 
+def test_versions_and_relatives_are_told_apart(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        gnu.format("General Public License", 2): ["GPL-2.0-or-later"],
+        gnu.format("General Public License", 3): ["GPL-3.0-or-later"],
+        gnu.format("General Public License", 7): [],
+        gnu.format("Lesser General Public License", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("Affero General Public License", 3): ["AGPL-3.0-or-later"],
+        "This project is licensed under the Mozilla Public License, version 2.0.": ["MPL-2.0"],
+        "It is licensed under the BSD 3-Clause License, see there.": ["BSD-3-Clause"],
+        "Photos are licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+        "Photos are licensed under CC BY 9.0.": [],
+        "All human rights are reserved for people.": [],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc: [x.license for x in r.licenses] for r in find_licenses(docs).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_changed_texts_and_odd_rows(spark):
     mit = next(t for n, t in NOTICES if n == "MIT" and len(t) > 100)
     changed = mit.replace("Software", "Program", 3).replace("AUTHORS", "FOO PROJECT")
