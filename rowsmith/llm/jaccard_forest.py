@@ -1,9 +1,9 @@
 """Near-duplicate documents: a join on the Jaccard similarity of word n-grams.
 
-Each document's n-grams get a MinHash signature for every tree of an LSH
-forest. A tree is a trie of signatures, kept as sorted prefixes; documents that
-share a prefix are candidates. Prefixes are shortened step by step until a pair
-at the similarity threshold is found with the target recall. Groups of
+Each document's n-grams get a MinHash signature for every tree (band);
+documents that share a signature's prefix are candidates. All prefixes have one
+length, the longest at which a pair at the similarity threshold is found with
+the target recall. Where one value is too long, there are more trees. Groups of
 candidates are then compared exactly, in blocks, on their whole n-gram sets.
 
 Documents with the same set are one node, so copies cost nothing extra. Links
@@ -54,6 +54,13 @@ def prefix_length(trees: int, depth: int, similarity: float, recall: float) -> i
     return depth
 
 
+def tree_count(trees: int, similarity: float, recall: float) -> int:
+    """Add trees until prefixes of one value find enough pairs."""
+    while 0 < similarity and 1 - (1 - similarity) ** trees < recall < 1:
+        trees += 1
+    return trees
+
+
 def prefixes(grams: np.ndarray, trees: int, depth: int) -> np.ndarray:
     """For each tree a 64-bit name of the signature's first ``depth`` values."""
     rng = np.random.default_rng(11)
@@ -133,7 +140,8 @@ def near_duplicates(
     no links and is its own class; null ids sort first.
     """
     rows = keyed_text(docs, id_col, text_col)
-    depth = prefix_length(TREES, DEPTH, similarity, recall)
+    trees = tree_count(TREES, similarity, recall)
+    depth = prefix_length(trees, DEPTH, similarity, recall)
     kind = rows.schema["doc"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +150,7 @@ def near_duplicates(
             for text in batch.column(2):
                 grams = ngrams(text.as_py())
                 nodes.append(hashlib.md5(grams.tobytes()).digest() if len(grams) else None)
-                keys.append(prefixes(grams, TREES, depth).view(np.int64) if len(grams) else None)
+                keys.append(prefixes(grams, trees, depth).view(np.int64) if len(grams) else None)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(nodes, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["doc", "h", "node", "keys"])
 
     signed = rows.select("doc", row_key()["h"].alias("h"), "text").mapInArrow(sign, f"doc {kind}, h long, node binary, keys array<long>")

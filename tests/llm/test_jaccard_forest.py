@@ -5,7 +5,7 @@ import re
 
 from rowsmith.llm import jaccard_forest
 from rowsmith.operators.components import connected_components
-from rowsmith.llm.jaccard_forest import near_duplicate_report, near_duplicates, prefix_length
+from rowsmith.llm.jaccard_forest import near_duplicate_report, near_duplicates, prefix_length, tree_count
 
 
 def grams(text):
@@ -64,4 +64,5 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_prefixes_shorten_until_recall_is_met():
+    assert tree_count(32, 0.8, 0.999) == 32 and 1 - 0.9 ** tree_count(32, 0.1, 0.999) >= 0.999
     assert prefix_length(32, 8, 0.8, 0.999) == 7 and prefix_length(32, 8, 0.8, 0.99999) < 7
