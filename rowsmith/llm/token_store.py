@@ -28,74 +28,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from rowsmith.llm.byte_encoder import byte_encoder
 from rowsmith.llm.documents import keyed_text, scratch_path, table
-from rowsmith.llm.merge_automaton import byte_symbols
 
 END_ID = 0
 BLOCK_BYTES = 4 << 20
 #: The dictionary is trained on about this many documents, chosen by a hash of
 #: their ids, and on so many bytes of each at most; it holds DICT_BYTES.
 SAMPLE_DOCS, SAMPLE_BYTES, DICT_BYTES = 1500, 16_384, 65_536
-MEMO_CHUNKS = 500_000
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-class PieceEncoder:
-    """Byte-level encoding with the tokenizers library, which is asked once
-    for each distinct piece. Ids come as little-endian 32-bit integers."""
-
-    def __init__(self, tokenizer_file: str):
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.model = tokenizer.model
-        self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.symbols = byte_symbols()
-        self.pieces: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
-
-    def _pieces(self, text: str) -> bytes:
-        out = []
-        for piece in PIECES.findall(text):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
-                ids = self.pieces[piece] = b"".join(t.id.to_bytes(4, "little") for t in tokens)
-            out.append(ids)
-        return b"".join(out)
-
-    def encode(self, text: str) -> bytes:
-        for memo in (self.pieces, self.chunks):
-            if len(memo) > MEMO_CHUNKS:
-                memo.clear()
-        if any(x in text for x in self.special):
-            parts = self.specials.split(text)
-            return b"".join(self.special[x].to_bytes(4, "little") if x in self.special else self._pieces(x) for x in parts)
-        # A space between two visible characters always starts a piece, so
-        # what stands between such spaces is encoded alone.
-        first, *chunks = text.split(" ")
-        if not chunks or not first or first[-1].isspace():
-            return self._pieces(text)
-        for chunk in set(chunks).difference(self.chunks):
-            if not chunk or chunk[0].isspace() or chunk[-1].isspace():
-                return self._pieces(text)
-            self.chunks[chunk] = self._pieces(" " + chunk)
-        return self._pieces(first) + b"".join(map(self.chunks.__getitem__, chunks))
-
-
-_encoders: dict[str, PieceEncoder] = {}
-
-
-def _encoder(tokenizer_file: str) -> PieceEncoder:
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = PieceEncoder(tokenizer_file)
-    return _encoders[tokenizer_file]
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
@@ -104,10 +49,10 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
     sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(step)) == 0).select("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = byte_encoder(tokenizer_file)
         for rows in batches:
             for text in rows.column(0):
-                yield pa.RecordBatch.from_pydict({"ids": [encoder.encode(text.as_py())[:SAMPLE_BYTES]]})
+                yield pa.RecordBatch.from_pydict({"ids": [encoder.ids(text.as_py()).tobytes()[:SAMPLE_BYTES]]})
 
     samples = sorted(bytes(r.ids) for r in sample.mapInArrow(run, "ids binary").collect())
     try:
@@ -128,7 +73,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
     kind = rows.schema["doc"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = byte_encoder(tokenizer_file)
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(content))
         shard, block, start = TaskContext.get().partitionId(), 0, 0
         keys, counts, frames, size = [], [], [], 0
@@ -141,7 +86,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
         for rows in batches:
             key_type = rows.schema.field("doc").type
             for key, text in zip(rows.column(0), rows.column(1)):
-                ids = encoder.encode(text.as_py()) + END_ID.to_bytes(4, "little")
+                ids = encoder.ids(text.as_py()).tobytes() + END_ID.to_bytes(4, "little")
                 frames.append(packer.compress(ids))
                 keys.append(key.as_py())
                 counts.append(len(ids) // 4)
@@ -191,6 +136,21 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return located.mapInArrow(run, f"doc {kind}, start long, ids binary")
 
 
+def read_document(spark: SparkSession, path: str, doc) -> list[np.ndarray]:
+    """The id arrays stored for one document id: one for each row that had it.
+
+    Only the blocks that hold the id are read, and only its frames unpacked.
+    """
+    digest, content = spark.read.parquet(f"{path}/dictionary").first()
+    unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(content)))
+    entries = spark.read.parquet(f"{path}/blocks").select(
+        "frames", F.explode(F.arrays_zip("docs", "ends", F.concat(F.array(F.lit(0).cast("long")), "ends").alias("starts"))).alias("e")
+    )
+    wanted = entries.where(F.col("e.docs").eqNullSafe(F.lit(doc)) & F.col("e.ends").isNotNull())
+    frames = wanted.select(F.expr("substring(frames, int(e.starts) + 1, int(e.ends - e.starts))").alias("frame")).collect()
+    return [np.frombuffer(unpacker.decompress(bytes(r.frame)), "<u4") for r in frames]
+
+
 def stored_token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store and describe what it holds: where
     each document starts, how many ids it has, and their checksum."""
