@@ -32,9 +32,11 @@ from rowsmith.llm.documents import keyed_text, row_key, stored, table
 
 LENGTH, GRAM = 50, 20
 SPAN = LENGTH - GRAM + 1  # pieces that a string has
-#: Bytes of text that are worked on at a time, at least one document, and bytes
-#: of text for each task that compares anchors or segments.
-SLAB_BYTES, TASK_BYTES = 1 << 20, 24 << 20
+#: Bytes of text that are worked on at a time, and bytes of text for each task
+#: that compares anchors or segments.
+SLAB_BYTES, TASK_BYTES = 1 << 20, 12 << 20
+#: Strings that a task sorts at a time, at least those of one anchor.
+SORTED_STRINGS = 1 << 18
 #: An anchor that more different segments share than this is crowded.
 CROWD = 1 << 14
 PLACE_BITS = np.uint64(28)
@@ -111,18 +113,28 @@ def earlier_matches(strings: np.ndarray, docs: np.ndarray, enough: int) -> np.nd
     return out
 
 
-def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list]]:
-    """Texts joined into slabs: bytes, their ends, ids, and the third column."""
+def _slabs(batches: Iterator[pa.RecordBatch], slab_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list]]:
+    """Texts joined into slabs: bytes, their ends, ids, where each starts in
+    its document, and the third column.
+
+    A text longer than a slab comes in pieces. They overlap so that each string
+    lies in exactly one, and are the same whenever the text is read.
+    """
     for batch in batches:
-        texts, docs, more, size = [], [], [], 0
+        parts, ids, offsets, more, size = [], [], [], [], 0
         for i in range(batch.num_rows):
-            texts.append(batch.column(1)[i].as_py().encode("utf-8", "surrogatepass"))
-            docs.append(batch.column(0)[i].as_py())
-            more.append(batch.column(2)[i] if batch.num_columns > 2 else None)
-            size += len(texts[-1])
-            if size >= SLAB_BYTES or i == batch.num_rows - 1:
-                yield np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts]), np.array(docs, np.int64), more
-                texts, docs, more, size = [], [], [], 0
+            text = batch.column(1)[i].as_py().encode("utf-8", "surrogatepass")
+            for at in range(0, max(1, len(text) - LENGTH + 1), slab_bytes):
+                parts.append(text[at : at + slab_bytes + LENGTH - 1])
+                ids.append(batch.column(0)[i].as_py())
+                offsets.append(at)
+                more.append(batch.column(2)[i] if batch.num_columns > 2 else None)
+                size += len(parts[-1])
+                if size >= slab_bytes:
+                    yield np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts]), np.array(ids, np.int64), np.array(offsets), more
+                    parts, ids, offsets, more, size = [], [], [], [], 0
+        if parts:
+            yield np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts]), np.array(ids, np.int64), np.array(offsets), more
 
 
 def _by_task(task: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -144,13 +156,14 @@ def shared_anchors(docs: DataFrame, tasks: int, crowd: int) -> DataFrame:
     Each anchor with more than about ``crowd`` different segments also gives a
     row with its hash as ``doc`` and -1 as ``at``.
     """
+    slab_bytes = SLAB_BYTES
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text, ends, ids, _ in _slabs(batches):
+        for text, ends, ids, offsets, _ in _slabs(batches, slab_bytes):
             piece, doc, first, stop = anchors(text, ends)
             if not len(piece):
                 continue
-            at = (first - np.concatenate(([0], ends))[doc]).astype("i4")
+            at = (first - np.concatenate(([0], ends))[doc] + offsets[doc]).astype("i4")
             content = content_hashes(text, first, stop)
             order = np.lexsort((content, piece))
             new = (np.diff(piece[order]) != 0) | (np.diff(content[order]) != 0)
@@ -200,12 +213,13 @@ def later_copies(raw: bytes, first: np.ndarray, stop: np.ndarray, who: np.ndarra
 def dealt_segments(docs: DataFrame, tasks: int, crowded: np.ndarray) -> DataFrame:
     """Segments of ``docs`` (``doc``, ``text`` and ``places`` of shared anchors)
     by the task that compares them. Anchors in ``crowded`` give single strings."""
+    slab_bytes = SLAB_BYTES
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text, ends, ids, places in _slabs(batches):
+        for text, ends, ids, offsets, places in _slabs(batches, slab_bytes):
             piece, doc, first, stop = anchors(text, ends)
-            base = np.concatenate(([0], ends))
-            wanted = [(at := p.values.to_numpy())[at >= 0] + base[i] for i, p in enumerate(places) if len(p)]
+            base = np.concatenate(([0], ends[:-1])) - offsets  # where the document would start
+            wanted = [(at := p.values.to_numpy())[(at >= offsets[i]) & (at < offsets[i] + slab_bytes)] + base[i] for i, p in enumerate(places) if len(p)]
             keep = np.isin(first, np.concatenate(wanted)) if wanted else np.zeros(len(first), bool)
             piece, doc, first, stop = piece[keep], doc[keep], first[keep], stop[keep]
             if not len(piece):
@@ -240,6 +254,41 @@ def dealt_segments(docs: DataFrame, tasks: int, crowded: np.ndarray) -> DataFram
     return docs.mapInArrow(send, "task int, piece binary, doc binary, start binary, size binary, later binary, text binary")
 
 
+def _covered(raw: bytes, piece: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Spans of the strings in some segments that an earlier document has.
+    ``ends`` tells where each segment ends in ``raw``."""
+    names: dict[bytes, int] = {}
+    name = np.array([names.setdefault(raw[b - n : b], len(names)) for b, n in zip(ends.tolist(), size.tolist())], np.int64)
+    earliest = np.full(len(names), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, name, doc)
+    copy = doc > earliest[name]
+    yield doc[copy], start[copy], start[copy] + size[copy]
+    # Left are the first copies of different segments that share an anchor.
+    segments, which = list(names), np.unique(name, return_index=True)[1]
+    _, kin, many = np.unique(piece[which], return_inverse=True, return_counts=True)
+    chosen = np.flatnonzero(many[kin] > 1)
+    if not len(chosen):
+        return
+    lengths = np.array([len(segments[i]) for i in chosen])
+    text = np.frombuffer(b"".join(segments[i] for i in chosen), np.uint8)
+    strings = lengths - LENGTH + 1
+    owner = np.repeat(np.arange(len(chosen)), strings)
+    inside = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+    at = np.repeat(np.cumsum(lengths) - lengths, strings) + inside
+    rows = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[at]
+    gone = earlier_matches(rows, earliest[chosen[owner]], LENGTH) >= LENGTH
+    edge = np.flatnonzero(gone & ~(np.roll(gone, 1) & (inside > 0)))
+    last = np.flatnonzero(gone & ~(np.roll(gone, -1) & (inside < strings[owner] - 1)))
+    # Runs of covered strings, for every place where the segment stands first.
+    runs: dict[int, list[tuple[int, int]]] = {}
+    for o, a, b in zip(chosen[owner[edge]].tolist(), inside[edge].tolist(), inside[last].tolist()):
+        runs.setdefault(o, []).append((a, b + LENGTH))
+    first = np.flatnonzero(~copy & np.isin(name, list(runs)))
+    found = [(doc[i], start[i] + a, start[i] + b) for i in first for a, b in runs[name[i]]]
+    if found:
+        yield tuple(np.array(found, np.int64).T)
+
+
 def covered_spans(segments: DataFrame) -> DataFrame:
     """Spans (``doc``, ``start``, ``stop``) of strings that an earlier document
     has, from ``dealt_segments``."""
@@ -250,35 +299,13 @@ def covered_spans(segments: DataFrame) -> DataFrame:
         out = [(doc[later], start[later], start[later] + size[later])]
         piece, doc, start, size = (x[~later] for x in (piece, doc, start, size))
         ends = np.cumsum(size.astype(np.int64))
-        names: dict[bytes, int] = {}
-        name = np.array([names.setdefault(raw[b - n : b], len(names)) for b, n in zip(ends.tolist(), size.tolist())], np.int64)
-        earliest = np.full(len(names), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, name, doc)
-        copy = doc > earliest[name]
-        out.append((doc[copy], start[copy], start[copy] + size[copy]))
-        # Left are the first copies of different segments that share an anchor.
-        segments, which = list(names), np.unique(name, return_index=True)[1]
-        _, kin, many = np.unique(piece[which], return_inverse=True, return_counts=True)
-        chosen = np.flatnonzero(many[kin] > 1)
-        if len(chosen):
-            lengths = np.array([len(segments[i]) for i in chosen])
-            text = np.frombuffer(b"".join(segments[i] for i in chosen), np.uint8)
-            strings = lengths - LENGTH + 1
-            owner = np.repeat(np.arange(len(chosen)), strings)
-            inside = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
-            at = np.repeat(np.cumsum(lengths) - lengths, strings) + inside
-            rows = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[at]
-            gone = earlier_matches(rows, earliest[chosen[owner]], LENGTH) >= LENGTH
-            edge = np.flatnonzero(gone & ~(np.roll(gone, 1) & (inside > 0)))
-            last = np.flatnonzero(gone & ~(np.roll(gone, -1) & (inside < strings[owner] - 1)))
-            # Runs of covered strings, for every place where the segment stands first.
-            runs: dict[int, list[tuple[int, int]]] = {}
-            for o, a, b in zip(chosen[owner[edge]].tolist(), inside[edge].tolist(), inside[last].tolist()):
-                runs.setdefault(o, []).append((a, b + LENGTH))
-            first = np.flatnonzero(~copy & np.isin(name, list(runs)))
-            found = [(doc[i], start[i] + a, start[i] + b) for i in first for a, b in runs[name[i]]]
-            if found:
-                out.append(tuple(np.array(found, np.int64).T))
+        # Equal strings have equal anchors, so a few anchors are compared at a time.
+        order = np.argsort(piece, kind="stable")
+        strings = np.cumsum(size[order].astype(np.int64) - LENGTH + 1)
+        new = np.flatnonzero(np.diff(piece[order])) + 1
+        cuts = new[np.flatnonzero(np.diff(strings[new - 1] // SORTED_STRINGS, prepend=0))] if len(new) else new
+        for part in np.split(order, cuts):
+            out += _covered(raw, *(x[part] for x in (piece, doc, start, size, ends)))
         doc, start, stop = (np.concatenate(x) for x in zip(*out))
         return pa.table({"doc": doc.astype("i8"), "start": start.astype("i4"), "stop": stop.astype("i4")})
 
