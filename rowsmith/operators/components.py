@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.session import job_dir
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read back, which cuts its lineage."""
-    path = job_dir(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from rowsmith.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
     state, done = None, False
     while not done:
-        larger = _stored(linked(linked(larger, both=True), both=False))
+        larger = stored(linked(linked(larger, both=True), both=False), "components")
         last, state = state, larger.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         done = state == last
     roots = larger.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()

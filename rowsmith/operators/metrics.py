@@ -7,9 +7,10 @@ positive class; any non-zero prediction counts as 1.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.operators.ordering import ranked_values
 from rowsmith.operators.reshape import rows_of
 
 
@@ -97,25 +98,12 @@ def roc_auc(scored: DataFrame, group: str, score: str = "score", label: str = "l
     positive and a negative row in which the positive has the higher score, a
     tie counting one half; null when either class is absent.
 
-    Rows with equal scores are counted together first. Distinct scores are
-    ranked within ranges of about equal size, and ranges are put in order by
-    their totals, so no task sorts a whole column.
+    Rows with equal scores are counted together first, and distinct scores are
+    ranked in as many tasks as they need.
     """
-    value = F.when(F.col(score) == 0, 0.0).otherwise(F.col(score))  # -0.0 equals 0.0
-    counts = scored.groupBy(group, value.alias("_v")).agg(
-        F.sum((F.col(label) == 1).cast("long")).alias("_p"), F.sum((F.col(label) != 1).cast("long")).alias("_n")
-    )
-    cuts = counts.groupBy(group).agg(F.percentile_approx("_v", [i / 64 for i in range(1, 64)]).alias("_cuts"))
-    ranged = counts.join(F.broadcast(cuts), group).withColumn(
-        "_range", F.aggregate("_cuts", F.lit(0), lambda n, c: n + (F.col("_v") > c).cast("int"))
-    )
-    totals = ranged.groupBy(group, "_range").agg(F.sum("_n").alias("_sum"))
-    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_lower", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
-    inside = Window.partitionBy(group, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("_n").over(inside), F.lit(0))
-    placed = ranged.withColumn("_below", below).join(F.broadcast(totals), [group, "_range"])
-    wins = F.col("_p") * (F.col("_below") + F.col("_lower") + F.col("_n") / 2)
-    sums = placed.groupBy(group).agg(F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"), F.sum(wins).alias("_wins"))
+    positive = (F.col(label) == 1).cast("long")
+    ranked = ranked_values(scored, group, score, {"positive": positive, "negative": 1 - positive})
+    wins = F.sum(F.col("positive") * (F.col("negative_before") + F.col("negative") / 2))
+    sums = ranked.groupBy(group).agg(F.sum("positive").alias("n_pos"), F.sum("negative").alias("n_neg"), wins.alias("_wins"))
     pairs = F.col("n_pos").cast("double") * F.col("n_neg")
     return sums.select(group, "n_pos", "n_neg", F.when(pairs > 0, F.col("_wins") / pairs).alias("auc"))

@@ -126,6 +126,12 @@ def _shapes(layers):
     return ws + bs
 
 
+def _load(net: Network, state: bytes) -> None:
+    """Set the weights of ``net`` to those at the start of ``state``."""
+    arrays = _unpack(state, _shapes(net.layers))
+    net.weights, net.biases = arrays[: len(arrays) // 2], arrays[len(arrays) // 2 :]
+
+
 def _adam(
     batches: Iterator[pd.DataFrame],
     state: bytes,
@@ -188,11 +194,17 @@ def train_network(
     rounds: int = 10,
     replica_rows: int = 2048,
     seed: int = 42,
+    valid: DataFrame | None = None,
 ) -> Network:
     """Train on ``train`` (``label`` 0/1, ``features`` array<double>).
 
     Weights are averaged ``rounds`` times an epoch. A small table has fewer
     rounds and replicas, so that each replica still sees ``replica_rows`` rows.
+
+    With ``valid``, rows of the same kind kept apart, the network's ``history``
+    has the share of them that it gets wrong after each round. Training stops
+    after the first epoch that doesn't lower it, and the network is as it was
+    after the best one.
     """
     n_features = len(train.select("features").first()["features"])
     stats = train.agg(
@@ -203,8 +215,9 @@ def train_network(
     mean = np.array([stats[f"m{i}"] or 0.0 for i in range(n_features)], dtype=np.float32)
     scale = np.array([stats[f"s{i}"] or 1.0 for i in range(n_features)], dtype=np.float32)
     layers = [n_features, *hidden, 2]
-    net = Network(layers, *_init(layers, seed), mean, scale, dropout, float(epochs))
+    net = Network(layers, *_init(layers, seed), mean, scale, dropout, 0.0)
     shapes = _shapes(layers)
+    best = math.inf, b""
     state = _pack(net.weights + net.biases) + bytes(8 * sum(map(math.prod, shapes)))
     step = 0
 
@@ -242,9 +255,22 @@ def train_network(
         if found:
             state = b"".join(r["numbers"] for r in found)
             step += found[0]["steps"]
-            net.history.append({"round": turn, "rows": found[0]["n"], "replicas": found[0]["replicas"]})
-    arrays = _unpack(state, shapes)
-    net.weights, net.biases = arrays[: len(shapes) // 2], arrays[len(shapes) // 2 :]
+            _load(net, state)
+        epoch, last = turn // rounds + 1, turn % rounds == rounds - 1
+        net.history.append({"epoch": epoch, "round": turn, "rows": found[0]["n"] if found else 0, "replicas": found[0]["replicas"] if found else 0})
+        if last:
+            net.epochs = float(epoch)
+        if valid is None:
+            continue
+        wrong = F.avg((F.col("label") != F.col("prediction")).cast("double"))
+        error = predict_network(spark, net, valid.select("label", "features")).agg(wrong).first()[0]
+        net.history[-1]["valid_error"] = error
+        if last and (not best[1] or (error is not None and error < best[0])):
+            best = (math.inf if error is None else error), state
+        elif last:
+            break
+    if best[1]:
+        _load(net, best[1])
     return net
 
 

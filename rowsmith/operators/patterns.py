@@ -12,6 +12,11 @@ renderings, per-length summaries) is plain DataFrame code.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -154,3 +159,44 @@ def recommended_items(baskets: DataFrame, rules: DataFrame, key: list[str], bask
     applies = (F.size(F.array_except("antecedent", basket)) == 0) & ~F.array_contains(F.col(basket), F.col("item"))
     met = baskets.select(*key, basket, F.explode(basket).alias("_first")).join(rules, "_first").where(applies)
     return met.groupBy(*key, "item").agg(F.max("confidence").alias("confidence"))
+
+
+def pattern_counts(visits: DataFrame, patterns: list[list[int]], counts: list[str]) -> DataFrame:
+    """How many visits contain each pattern: ``items`` (the pattern) and sums of
+    the columns ``counts``, which tell how often each row's ``items`` occurred.
+
+    A visit contains a pattern if its items occur there in that order, gaps
+    allowed. Patterns that start alike are followed together, each item at its
+    first place after the one before.
+    """
+    tree: dict = {}  # for each item, the patterns that end there and those that go on
+    for number, pattern in enumerate(patterns):
+        below = tree
+        for item in pattern:
+            numbers, below = below.setdefault(item, (set(), {}))
+        numbers.add(number)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(patterns), len(counts)), np.int64)
+        for batch in batches:
+            amounts = np.stack([c.to_numpy() for c in batch.columns[1:]], axis=1)
+            for items, amount in zip(batch.column(0).to_pylist(), amounts):
+                places: dict[int, list[int]] = {}
+                for i, item in enumerate(items):
+                    places.setdefault(item, []).append(i)
+                todo = [(tree, 0)]
+                while todo:
+                    node, start = todo.pop()
+                    for item in node.keys() & places.keys():
+                        at = bisect_left(places[item], start)
+                        if at < len(places[item]):
+                            numbers, below = node[item]
+                            for number in numbers:
+                                total[number] += amount
+                            todo.append((below, places[item][at] + 1))
+        columns = {"items": pa.array(patterns, pa.list_(pa.int32()))} | {c: total[:, i] for i, c in enumerate(counts)}
+        yield pa.RecordBatch.from_pydict(columns)
+
+    sums = ", ".join(f"{c} long" for c in counts)
+    found = visits.select("items", *counts).mapInArrow(run, f"items array<int>, {sums}")
+    return found.groupBy("items").agg(*[F.sum(c).alias(c) for c in counts])

@@ -8,6 +8,11 @@ only then reshaped into one row per column.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -148,9 +153,10 @@ def string_kinds(levels: DataFrame, max_levels: int = 10_000, max_ratio: float =
 def approx_levels(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """``column_name, n_levels_approx``: distinct counts of string columns
     from theta sketches, in one scan. Counts that fit in a sketch of 2^14
-    entries are exact; larger ones have a standard error below 1%."""
+    entries are exact; larger ones have a standard error below 1%. Sketches
+    skip empty strings, so each value gets a character in front."""
     cols = cols if cols is not None else string_columns(df)
-    counts = [F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), 14)).alias(f"_d{i}") for i, c in enumerate(cols)]
+    counts = [F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), c), 14)).alias(f"_d{i}") for i, c in enumerate(cols)]
     return rows_of(
         df.agg(*counts), [[("column_name", F.lit(c)), ("n_levels_approx", F.col(f"_d{i}"))] for i, c in enumerate(cols)]
     ).where(F.col("n_levels_approx") > 0)
@@ -159,3 +165,32 @@ def approx_levels(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def schema_table(df: DataFrame) -> list[tuple[int, str, str, bool]]:
     """(position, column_name, data_type, nullable) for every column."""
     return [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
+
+
+def correlations(df: DataFrame, array_col: str, width: int) -> DataFrame:
+    """``pos_a, pos_b, correlation``: Pearson's coefficient of every pair of
+    positions of an array column; null where a position has one value only.
+
+    The first scan finds means and extremes. The second sums products of the
+    deviations, a batch of rows as one matrix product.
+    """
+    value = [F.col(array_col)[i] for i in range(width)]
+    wide = df.agg(F.array(*map(F.avg, value)), F.array(*[F.min(v) == F.max(v) for v in value])).first()
+    means, constant = np.array(wide[0], float), wide[1]
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy().reshape(-1, width) - means
+            total += rows.T @ rows
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(width * width), "product": total.ravel()})
+
+    sums = df.select(array_col).mapInArrow(products, "cell long, product double").groupBy("cell").agg(F.sum("product")).collect()
+    total = dict(map(tuple, sums))  # width * width numbers
+    rows = []
+    for a in range(width):
+        for b in range(a + 1, width):
+            known = constant[a] is False and constant[b] is False
+            size = math.sqrt(total[a * width + a]) * math.sqrt(total[b * width + b]) if known else 0
+            rows.append((a, b, total[a * width + b] / size if size else None))
+    return df.sparkSession.createDataFrame(rows, "pos_a int, pos_b int, correlation double")

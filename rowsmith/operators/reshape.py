@@ -60,3 +60,31 @@ def transpose_arrays(
             ).alias("values"),
         )
     )
+
+
+def _turned(arrays: Column) -> Column:
+    """An array of equally long arrays with rows and columns exchanged."""
+    places = F.sequence(F.lit(0), F.size(arrays[0]) - 1)
+    return F.transform(places, lambda i: F.transform(arrays, lambda a: F.get(a, i)))
+
+
+def transpose_blocks(df: DataFrame, array_col: str, order_cols: list[str], seq_col: str, block_rows: int = 4096) -> DataFrame:
+    """Transpose a matrix of any height in blocks: ``pos, block, values``, the
+    values at one array position of ``block_rows`` consecutive rows.
+
+    Row order is given by ``order_cols`` then ``seq_col``; all arrays have one
+    length. No row grows with the table.
+    """
+    indexed = with_row_index(df.select(*order_cols, seq_col, array_col), order_cols, seq_col, "_idx")
+    row = F.struct("_idx", F.col(array_col).alias("values"))
+    blocks = indexed.groupBy(F.expr(f"_idx div {block_rows}").alias("block")).agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+    turned = blocks.select("block", F.posexplode(_turned(F.col("_rows.values"))).alias("pos", "values"))
+    return turned.select("pos", "block", "values")
+
+
+def transpose_back(blocks: DataFrame, block_rows: int = 4096) -> DataFrame:
+    """The matrix behind ``transpose_blocks``: ``row_idx, values``."""
+    column = F.struct("pos", "values")
+    whole = blocks.groupBy("block").agg(F.array_sort(F.collect_list(column)).alias("_columns"))
+    rows = whole.select("block", F.posexplode(_turned(F.col("_columns.values"))).alias("_place", "values"))
+    return rows.select((F.col("block") * block_rows + F.col("_place")).alias("row_idx"), "values")

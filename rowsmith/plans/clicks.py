@@ -32,10 +32,10 @@ def mined_sequences(v: DataFrame) -> DataFrame:
     return P.frequent_sequences(P.to_sequences(v), "sequence", SEQUENCE_SUPPORT, MAX_PATTERN_LENGTH)
 
 
-def click_sequence_parse(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def click_sequence_parse(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """Valid visits; malformed non-comment lines are written to a
     quarantine table in the same pass."""
-    return _ingest(out or JobOutput(spark, "click_sequence_parse"), read_table(spark, data_dir, "click_lines")).rows
+    return _ingest(out or JobOutput(spark, "click_sequence_parse"), read_table(spark, data_dir, "click_lines", source)).rows
 
 
 def _ingest(out: JobOutput, lines: DataFrame):
@@ -109,7 +109,7 @@ def formatted_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.format_patterns(frequent_sequences(spark, data_dir))
 
 
-def click_pattern_mining(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def click_pattern_mining(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole mining job.
 
     Parses once (visits and quarantine written together), then mines from
@@ -118,7 +118,7 @@ def click_pattern_mining(spark: SparkSession, data_dir: str, out: JobOutput | No
     patterns, stored for the stream job and returned as text.
     """
     out = out or JobOutput(spark, "click_pattern_mining")
-    ing = _ingest(out, read_table(spark, data_dir, "click_lines"))
+    ing = _ingest(out, read_table(spark, data_dir, "click_lines", source))
     v = ing.rows
     model = P.fit_itemsets(P.to_baskets(v), "basket", ITEMSET_SUPPORT, RULE_CONFIDENCE)
     out.write("frequent_itemsets", P.frequent_itemsets(model))
@@ -147,12 +147,12 @@ def click_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("pct", 100 * F.col("n") / F.sum("n").over(Window.partitionBy("from_page")))
 
 
-def click_page_recommendations(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def click_page_recommendations(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole recommendation job: ``file_name, line_no, page, confidence``
     for pages that a visit has not seen but its rules predict. Writes the
     quarantine and the rules."""
     out = out or JobOutput(spark, "click_page_recommendations")
-    ing = _ingest(out, read_table(spark, data_dir, "click_lines"))
+    ing = _ingest(out, read_table(spark, data_dir, "click_lines", source))
     baskets = P.to_baskets(ing.rows)
     rules = out.write("association_rules", P.association_rules(P.fit_itemsets(baskets, "basket", ITEMSET_SUPPORT, RULE_CONFIDENCE)))
     return P.recommended_items(baskets, rules, KEY).withColumnRenamed("item", "page")

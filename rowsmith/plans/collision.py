@@ -21,14 +21,16 @@ from pyspark.sql.types import (
 
 from rowsmith.operators import metrics, models
 from rowsmith.operators.network import predict_network, train_network
-from rowsmith.operators.ordering import first_rows, top_rows
-from rowsmith.operators.reshape import rows_of, transpose_arrays
+from rowsmith.operators.ordering import first_rows, ranked_values, top_rows, value_at
+from rowsmith.operators.profiling import correlations
+from rowsmith.operators.reshape import rows_of, transpose_arrays, transpose_blocks
 from rowsmith.plans.common import INVALID, VALID, JobOutput, ingest
 from rowsmith.sources.collision import KEY, N_FEATURES, parse_collision_lines, tag_collision_lines
 from rowsmith.sources.readers import zip_rows
 from rowsmith.sources.tables import read_table
 
 SEED = 42
+MAX_EPOCHS = 10
 # Column of the built-in scoring rule: the sixth derived mass (0-based 25).
 RULE_FEATURE, RULE_CUT = 25, 0.9
 
@@ -99,11 +101,11 @@ def matrix_density(rows: DataFrame, n: int = N_FEATURES) -> DataFrame:
 # ------------------------------------------------------------------ queries
 
 
-def collision_csv_parse(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def collision_csv_parse(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """Parse lines into label and 28 features; malformed lines are written
     to a quarantine table in the same pass."""
     out = out or JobOutput(spark, "collision_csv_parse")
-    return _ingest(out, read_table(spark, data_dir, "collision_lines")).rows
+    return _ingest(out, read_table(spark, data_dir, "collision_lines", source)).rows
 
 
 def _ingest(out: JobOutput, lines: DataFrame):
@@ -156,6 +158,31 @@ def collision_feature_transpose(spark: SparkSession, data_dir: str) -> DataFrame
     return transpose_arrays(collision_rows(spark, data_dir), "features", ["file_name"], "line_no")
 
 
+def collision_transpose_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature matrix turned in blocks of 4096 rows, so that one feature can
+    be read alone from a table of any length."""
+    return transpose_blocks(collision_rows(spark, data_dir), "features", ["file_name"], "line_no")
+
+
+def feature_quartiles(rows: DataFrame, n: int = N_FEATURES) -> DataFrame:
+    """``pos, min, q1, median, q3, max``: exact values that occur, never an
+    average of two; null without rows."""
+    long = rows.select(F.posexplode("features").alias("pos", "value"))
+    ranked = ranked_values(long, "pos", "value", {"n": F.lit(1)})
+    places = {"min": "0L", "q1": "n_total div 4", "median": "n_total div 2", "q3": "3 * n_total div 4", "max": "n_total - 1"}
+    found = ranked.groupBy("pos").agg(*[value_at("value", F.expr(e)).alias(name) for name, e in places.items()])
+    return rows.sparkSession.range(n).select(F.col("id").cast("int").alias("pos")).join(found, "pos", "left")
+
+
+def collision_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_quartiles(collision_rows(spark, data_dir))
+
+
+def collision_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features repeat each other."""
+    return correlations(collision_rows(spark, data_dir), "features", N_FEATURES)
+
+
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.error_rate(rule_scored(collision_rows(spark, data_dir)))
 
@@ -299,12 +326,12 @@ def boosted_grid_top10(spark: SparkSession, data_dir: str, grid: dict | None = N
     return top_rows(boosted_grid_search(spark, data_dir, grid), 10, "auc", "grid_idx")
 
 
-def collision_tree_evaluation(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def collision_tree_evaluation(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole tree job: parse with quarantine, seeded split, depth-5 gini
     tree, hold-out scoring; writes the tree text and the test error and
     AUC, returns the confusion report."""
     out = out or JobOutput(spark, "collision_tree_evaluation")
-    ing = _ingest(out, read_table(spark, data_dir, "collision_lines"))
+    ing = _ingest(out, read_table(spark, data_dir, "collision_lines", source))
     split = out.write("split_rows", models.seeded_split(ing.rows, KEY, SEED), partition_by=["split"])
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
@@ -341,12 +368,12 @@ def network_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(net.layer_rows(), "layer int, units int, kind string")
 
 
-def collision_network_training(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def collision_network_training(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole classification job: parse with quarantine, seeded 80/20
     split, one epoch of the three-layer rectifier network, and quality on
     both splits; writes the layer summary."""
     out = out or JobOutput(spark, "collision_network_training")
-    ing = _ingest(out, read_table(spark, data_dir, "collision_lines"))
+    ing = _ingest(out, read_table(spark, data_dir, "collision_lines", source))
     split = out.write("split_rows", models.seeded_split(ing.rows, KEY, SEED), partition_by=["split"])
     train = split.where(F.col("split") == "train").drop("split")
     net = train_network(spark, train, KEY, seed=SEED)
@@ -365,6 +392,33 @@ def collision_network_training(spark: SparkSession, data_dir: str, out: JobOutpu
     return q.select("split", "n_rows", (F.col("_wrong") / F.col("n_rows")).alias("error"), auc.alias("auc"))
 
 
+def collision_network_early_stop(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
+    """The whole training job: train the network epoch by epoch on 60% of the
+    rows, stop when its error on another 20% no longer falls, and test the best
+    state on the rest.
+
+    Returns one row per epoch: ``epoch, n_train, n_valid, n_test, valid_error,
+    is_best, test_error`` (null but for the best). Writes the quarantine, the
+    split rows and the error after each round of training.
+    """
+    out = out or JobOutput(spark, "collision_network_early_stop")
+    rows = _ingest(out, read_table(spark, data_dir, "collision_lines", source)).rows
+    unit = models.split_unit(KEY, SEED)
+    part = F.when(unit < 0.6, "train").when(unit < 0.8, "valid").otherwise("test")
+    split = out.write("split_rows", rows.withColumn("split", part), partition_by=["split"])
+    parts = {name: split.where(F.col("split") == name).drop("split") for name in ("train", "valid", "test")}
+    sizes = [parts[name].count() for name in parts]
+    schema = "epoch int, n_train bigint, n_valid bigint, n_test bigint, valid_error double, is_best boolean, test_error double"
+    if not sizes[0]:
+        return spark.createDataFrame([], schema)
+    net = train_network(spark, parts["train"], KEY, epochs=MAX_EPOCHS, seed=SEED, valid=parts["valid"])
+    out.write("rounds", spark.createDataFrame([(h["epoch"], h["round"], h["valid_error"]) for h in net.history], "epoch int, round int, valid_error double"))
+    errors = {h["epoch"]: h["valid_error"] for h in net.history}  # the last round of each
+    best = min(errors, key=lambda e: (errors[e] is None, errors[e] or 0.0, e))
+    test_error = metrics.quality(predict_network(spark, net, parts["test"])).first()["error"]
+    return spark.createDataFrame([(e, *sizes, v, e == best, test_error if e == best else None) for e, v in errors.items()], schema)
+
+
 def collision_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates the classes."""
     rows = collision_rows(spark, data_dir).select("label", F.posexplode("features").alias("pos", "score"))
@@ -385,6 +439,6 @@ def class_pairs(rows: DataFrame) -> DataFrame:
     return zipped.select("pair_idx", *[F.col(side)[c].alias(f"{name}_{c}") for name, side in sides for c in (*KEY, "features")])
 
 
-def collision_class_pairs(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def collision_class_pairs(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     out = out or JobOutput(spark, "collision_class_pairs")
-    return class_pairs(_ingest(out, read_table(spark, data_dir, "collision_lines")).rows)
+    return class_pairs(_ingest(out, read_table(spark, data_dir, "collision_lines", source)).rows)

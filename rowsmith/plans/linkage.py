@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.operators import models
 from rowsmith.operators.components import connected_components
 from rowsmith.operators.ordering import first_rows
 from rowsmith.operators.profiling import describe_numeric, missing_per_column, summary_long
@@ -44,10 +45,10 @@ def _ingest(out: JobOutput, lines: DataFrame):
     return ing
 
 
-def linkage_csv_load(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def linkage_csv_load(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """Typed pairs; malformed data lines are written to a quarantine table
     in the same pass."""
-    return _ingest(out or JobOutput(spark, "linkage_csv_load"), read_table(spark, data_dir, "linkage_lines")).rows
+    return _ingest(out or JobOutput(spark, "linkage_csv_load"), read_table(spark, data_dir, "linkage_lines", source)).rows
 
 
 def linkage_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +83,12 @@ def linkage_field_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_per_column(pairs(spark, data_dir), COLUMNS)
 
 
-def linkage_summary_report(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def linkage_summary_report(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole record-linkage job: load once (pairs and quarantine in one
     pass), then preview, selected and long summaries and match counts, all
     written; the full summary is computed once and returned."""
     out = out or JobOutput(spark, "linkage_summary_report")
-    rows = _ingest(out, read_table(spark, data_dir, "linkage_lines")).rows
+    rows = _ingest(out, read_table(spark, data_dir, "linkage_lines", source)).rows
     out.write("preview", first_rows(rows, PREVIEW_ROWS, KEY))
     summary = out.write("summary", describe_numeric(rows, NUMERIC_COLUMNS))
     out.write("summary_selected", summary.select("summary", *SELECTED))
@@ -115,12 +116,12 @@ def threshold_quality(scored: DataFrame, thresholds: range = range(len(COMPARISO
     )
 
 
-def linkage_match_scoring(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def linkage_match_scoring(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole matching job: a pair's score is the sum of its comparison
     fields. Writes the quarantine and ``scored_pairs``; returns precision and
     recall at each threshold."""
     out = out or JobOutput(spark, "linkage_match_scoring")
-    rows = _ingest(out, read_table(spark, data_dir, "linkage_lines")).rows
+    rows = _ingest(out, read_table(spark, data_dir, "linkage_lines", source)).rows
     score = F.round(sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in COMPARISONS), 6)
     return threshold_quality(out.write("scored_pairs", rows.select(*KEY, score.alias("score"), "is_match")))
 
@@ -138,7 +139,36 @@ def record_groups(rows: DataFrame) -> DataFrame:
     return named.join(sizes, "group_id").select("record_id", "group_id", "group_size")
 
 
-def linkage_record_groups(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def linkage_record_groups(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole linkage result: records grouped by person. Writes the quarantine."""
     out = out or JobOutput(spark, "linkage_record_groups")
-    return record_groups(_ingest(out, read_table(spark, data_dir, "linkage_lines")).rows)
+    return record_groups(_ingest(out, read_table(spark, data_dir, "linkage_lines", source)).rows)
+
+
+def linkage_match_training(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
+    """The whole matching job: learn from labelled pairs to tell matches, and
+    return ``split, n_rows, n_match, n_predicted, n_correct, precision, recall``
+    for training and test rows. Writes the quarantine and the predictions.
+
+    Rows of one pair of records are always in one split. A missing comparison
+    counts as 0 and is marked as missing, so every row is used.
+    """
+    out = out or JobOutput(spark, "linkage_match_training")
+    rows = _ingest(out, read_table(spark, data_dir, "linkage_lines", source)).rows.where("is_match is not null")
+    known = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in COMPARISONS]
+    missing = [F.col(c).isNull().cast("double") for c in COMPARISONS]
+    labelled = rows.select(*KEY, "id_1", "id_2", F.col("is_match").cast("double").alias("label"), F.array(*known, *missing).alias("features"))
+    split = out.write("split_rows", models.seeded_split(labelled, ["id_1", "id_2"]))
+    train = split.where("split = 'train'")
+    # A tree of few leaves copes with a class that has one row in 250.
+    scored = split.withColumn("prediction", F.lit(0.0)) if train.isEmpty() else models.predict(models.fit(models.forest(trees=20, depth=8, bins=32), train), split)
+    scored = out.write("predictions", scored.select("split", *KEY, (F.col("label") == 1).alias("is_match"), (F.col("prediction") == 1).alias("predicted")))
+    counts = scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("is_match").alias("n_match"),
+        F.count_if("predicted").alias("n_predicted"),
+        F.count_if(F.col("is_match") & F.col("predicted")).alias("n_correct"),
+    )
+    both = spark.createDataFrame([("train",), ("test",)], "split string").join(counts, "split", "left").na.fill(0)
+    ratio = lambda d: F.when(F.col(d) > 0, F.col("n_correct") / F.col(d))
+    return both.withColumn("precision", ratio("n_predicted")).withColumn("recall", ratio("n_match"))

@@ -15,9 +15,11 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
+from rowsmith.functions.columns import DECIMAL_RE, strip_ws
 from rowsmith.operators import metrics, models
+from rowsmith.operators.ordering import with_row_index
 from rowsmith.operators.profiling import (
     approx_levels,
     column_profile,
@@ -28,6 +30,7 @@ from rowsmith.operators.profiling import (
     string_levels,
 )
 from rowsmith.plans.common import JobOutput
+from rowsmith.sources.readers import read_csv_files
 from rowsmith.sources.tables import read_table
 
 ID_COLUMNS = ["id", "member_id"]
@@ -46,9 +49,18 @@ PERCENT_COLUMNS = ["int_rate", "revol_util"]
 MAX_LEVELS, MAX_LEVEL_RATIO = 10_000, 0.95
 
 
-def loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def loans(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
     """The loan table with identical rows counted once."""
-    return read_table(spark, data_dir, "loan_records").distinct()
+    return read_table(spark, data_dir, "loan_records", source).distinct()
+
+
+def load_loan_files(spark: SparkSession, paths: list[str], schema: StructType, out: JobOutput | None = None) -> DataFrame:
+    """Loan exports in CSV files as one table, for the ``source`` of the jobs
+    here. Malformed lines go to ``quarantine`` with their file."""
+    out = out or JobOutput(spark, "load_loan_files")
+    lines = out.write("lines", read_csv_files(spark, paths, schema))
+    out.write("quarantine", lines.where("malformed is not null").select("file_name", F.col("malformed").alias("value")))
+    return lines.where("malformed is null").drop("file_name", "malformed")
 
 
 def triage(df: DataFrame, ids: list[str] = ID_COLUMNS, progress: list[str] = PROGRESS_COLUMNS) -> DataFrame:
@@ -117,17 +129,17 @@ def loan_column_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_per_column(loans(spark, data_dir))
 
 
-def loan_model_columns(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
-    df = (out or JobOutput(spark, "loan_model_columns")).write("loans_distinct", loans(spark, data_dir))
+def loan_model_columns(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
+    df = (out or JobOutput(spark, "loan_model_columns")).write("loans_distinct", loans(spark, data_dir, source))
     return model_columns(df, triage(df))
 
 
-def loan_column_triage(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def loan_column_triage(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole triage job: de-duplicate once (written), classify every
     column, write the categorical level counts and the cleaned table, and
     return the classification."""
     out = out or JobOutput(spark, "loan_column_triage")
-    df = out.write("loans_distinct", loans(spark, data_dir))
+    df = out.write("loans_distinct", loans(spark, data_dir, source))
     triaged = out.write("column_triage", triage(df))
     out.write(
         "categorical_levels",
@@ -164,7 +176,7 @@ def _inputs(df: DataFrame) -> list[Column]:
     return found
 
 
-def loan_default_training(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def loan_default_training(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole loan job: triage the columns, train a logistic regression on
     loans that were repaid or charged off to tell which, and measure it on a
     fifth of them. Loans that still run have no outcome and are left out.
@@ -175,7 +187,7 @@ def loan_default_training(spark: SparkSession, data_dir: str, out: JobOutput | N
     rows and the scored test loans.
     """
     out = out or JobOutput(spark, "loan_default_training")
-    df = out.write("loans_distinct", loans(spark, data_dir))
+    df = out.write("loans_distinct", loans(spark, data_dir, source))
     kept = model_columns(df, out.write("column_triage", triage(df))).drop(*OUTCOME_COLUMNS)
     label = F.when(F.col("loan_status") == "Charged Off", 1.0).when(F.col("loan_status") == "Fully Paid", 0.0)
     ended = df.select("id", label.alias("label"), *_inputs(kept)).where("label is not null")
@@ -203,3 +215,26 @@ def loan_default_training(spark: SparkSession, data_dir: str, out: JobOutput | N
         F.when(positive > 0, F.col("tp") / positive).alias("recall"),
         "auc",
     )
+
+
+def loan_risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten equal parts of the loan book by interest rate, with their charge-offs:
+    ``decile, n_loans, min_rate, max_rate, n_charged_off, pct``.
+
+    Equal rates go by loan id. Loans without a readable rate are left out.
+    """
+    text = strip_ws(F.col("int_rate"))
+    rate = F.when(text.rlike(f"^{DECIMAL_RE}%$"), F.regexp_replace(text, "%", "").try_cast("double"))
+    book = read_table(spark, data_dir, "loan_records").select("id", rate.alias("rate"), "loan_status").distinct()
+    ordered = with_row_index(book.where("rate is not null"), ["rate"], "id", "_idx")
+    n = max(1, ordered.count())
+    return (
+        ordered.groupBy(F.expr(f"int(10 * _idx div {n}) + 1").alias("decile"))
+        .agg(
+            F.count(F.lit(1)).alias("n_loans"),
+            F.min("rate").alias("min_rate"),
+            F.max("rate").alias("max_rate"),
+            F.count_if(F.col("loan_status") == "Charged Off").alias("n_charged_off"),
+        )
+        .withColumn("pct", 100 * F.col("n_charged_off") / F.col("n_loans"))
+    )

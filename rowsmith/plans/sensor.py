@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.operators import models
-from rowsmith.operators.ordering import with_row_index
+from rowsmith.operators.ordering import carried_forward, ranked_values, value_at, with_row_index
 from rowsmith.operators.profiling import missing_per_column
 from rowsmith.plans.common import INVALID, VALID, JobOutput, ingest
 from rowsmith.sources.sensor import (
     KEY,
     NON_LABEL_COLUMNS,
+    SENSORS,
+    TIME,
     VALUE_COLUMNS,
     missing_count,
     parse_sensor_lines,
@@ -26,6 +28,7 @@ from rowsmith.sources.sensor import (
 )
 from rowsmith.sources.tables import read_table
 
+WINDOW_SECONDS = 5
 BAD_ROW_THRESHOLD = 26  # two whole sensors of 13 channels
 HR_FILL, OTHER_FILL = 60.0, 0.0
 
@@ -168,35 +171,16 @@ def integer_center(rows: DataFrame, col: str = "hr") -> DataFrame:
     sum over the count) and upper median of the non-missing values, each
     truncated toward zero first.
 
-    The median is read from per-value counts (one row per distinct value),
-    so memory follows the number of distinct values (a few hundred for
-    heart rates), not rows.
+    Equal values are counted together, and as many tasks rank the distinct ones
+    as they need.
     """
-    vals = rows.where(F.col(col).isNotNull()).select(F.col(col).cast("bigint").alias("v"))
-    per_value = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    stats = per_value.agg(
-        F.sum("c").alias("n"),
-        F.sum(F.col("v") * F.col("c")).alias("s"),
-        # the median is the value at 0-based position n div 2; with counts
-        # sorted by value it is the first whose running count passes it
-        F.sort_array(F.collect_list(F.struct("v", "c"))).alias("vc"),
-    )
-    running = stats.select(
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_values"),
-        F.when(F.col("n") > 0, F.expr("(s - pmod(s, n)) div n")).alias("_mean"),
-        F.expr(
-            """aggregate(vc, named_struct('seen', 0L, 'med', cast(null as bigint)),
-                 (acc, x) -> named_struct(
-                    'seen', acc.seen + x.c,
-                    'med', case when acc.med is null and acc.seen + x.c > n div 2 then x.v else acc.med end),
-                 acc -> acc.med)"""
-        ).alias("_median"),
-    )
-    return running.select(
-        "n_values",
-        F.col("_mean").cast("int").alias("mean_hr"),
-        F.col("_median").cast("int").alias("median_hr"),
-    )
+    vals = rows.where(F.col(col).isNotNull()).select(F.lit(0).alias("all"), F.col(col).cast("bigint").alias("v"))
+    ranked = ranked_values(vals, "all", "v", {"n": F.lit(1)})
+    return ranked.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_values"),
+        F.sum(F.col("v") * F.col("n")).alias("_sum"),
+        value_at("v", F.expr("n_total div 2")).cast("int").alias("median_hr"),
+    ).select("n_values", F.expr("int((_sum - pmod(_sum, n_values)) div n_values)").alias("mean_hr"), "median_hr")
 
 
 def approx_median(rows: DataFrame, col: str = "hr", accuracy: int = 10_000) -> DataFrame:
@@ -259,20 +243,20 @@ def sensor_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_segments(sensor_rows(spark, data_dir))
 
 
-def sensor_log_parse(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def sensor_log_parse(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """Parse raw lines into 41 typed value columns; invalid lines go to a
     quarantine table (file, line number, raw text) in the same pass."""
     out = out or JobOutput(spark, "sensor_log_parse")
-    parsed = _ingest(out, read_table(spark, data_dir, "sensor_lines"))
+    parsed = _ingest(out, read_table(spark, data_dir, "sensor_lines", source))
     return parsed.rows
 
 
-def _ingest(out: JobOutput, lines: DataFrame):
+def _ingest(out: JobOutput, lines: DataFrame, columns: list[str] = VALUE_COLUMNS):
     # Copies are identical lines, so they are dropped before parsing: the
     # shuffle then carries the raw text only, and parsing runs once per line.
-    tagged = tag_sensor_lines(lines.dropDuplicates(KEY))
+    tagged = tag_sensor_lines(lines.select(*KEY, "value").distinct())
     status = F.when(F.col("is_valid"), F.lit(VALID)).otherwise(F.lit(INVALID))
-    parsed = ingest(out, "sensor_rows", tagged, status, KEY, VALUE_COLUMNS)
+    parsed = ingest(out, "sensor_rows", tagged, status, KEY, columns)
     out.write("quarantine", parsed.quarantine)
     return parsed
 
@@ -333,7 +317,7 @@ def heart_rate_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_median(sensor_rows(spark, data_dir).select("hr"))
 
 
-def sensor_missing_report(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def sensor_missing_report(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole sensor-log job.
 
     Parses once (accepted rows and quarantine written in one pass), then
@@ -345,7 +329,7 @@ def sensor_missing_report(spark: SparkSession, data_dir: str, out: JobOutput | N
     rather than from another scan.
     """
     out = out or JobOutput(spark, "sensor_missing_report")
-    parsed = _ingest(out, read_table(spark, data_dir, "sensor_lines"))
+    parsed = _ingest(out, read_table(spark, data_dir, "sensor_lines", source))
     rows = parsed.rows
     names = activity_names(spark, data_dir)
 
@@ -383,12 +367,12 @@ def sensor_missing_report(spark: SparkSession, data_dir: str, out: JobOutput | N
     return by_activity.select("activity_id", "activity_name", "column_name", "n_rows", "n_missing")
 
 
-def sensor_activity_training(spark: SparkSession, data_dir: str, out: JobOutput | None = None) -> DataFrame:
+def sensor_activity_training(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
     """The whole multi-class job: fill missing values, train a forest to tell
     activities apart, and return hold-out recall per activity. Writes the
     quarantine, the split rows and the scored test rows."""
     out = out or JobOutput(spark, "sensor_activity_training")
-    parsed = _ingest(out, read_table(spark, data_dir, "sensor_lines"))
+    parsed = _ingest(out, read_table(spark, data_dir, "sensor_lines", source))
     filled = impute(parsed.rows).select(*KEY, "activityId", F.array(*NON_LABEL_COLUMNS).alias("features"))
     split = out.write("split_rows", models.seeded_split(filled, KEY))
     indexer = models.label_indexer("activityId", "label").fit(split)
@@ -403,3 +387,55 @@ def sensor_activity_training(spark: SparkSession, data_dir: str, out: JobOutput
     counts = activity_counts(split, activity_names(spark, data_dir)).join(tests, "activity_id", "left").na.fill(0, ["n_test", "n_correct"])
     recall = F.when(F.col("n_test") > 0, F.col("n_correct") / F.col("n_test")).alias("recall")
     return counts.select("activity_id", "activity_name", F.col("n").alias("n_rows"), "n_test", "n_correct", recall)
+
+
+def window_features(rows: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Heart rate and movement in windows of each recording, by the clock: a
+    window holds the rows of one file with the same ``floor(timestamp / seconds)``.
+
+    Movement is the length of a sensor's first acceleration vector, missing if
+    any part of it is. Rows without a time are left out.
+    """
+    moved = {s: F.sqrt(sum(F.col(f"{s}_accel1{axis}") ** 2 for axis in "XYZ")) for s in SENSORS}
+    timed = rows.where(F.col(TIME).isNotNull()).select(
+        "file_name", (F.floor(F.col(TIME) / seconds) * seconds).cast("double").alias("window_start"), "activityId", "hr", *[m.alias(s) for s, m in moved.items()]
+    )
+    return timed.groupBy("file_name", "window_start").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.mode("activityId", deterministic=True).alias("activity_id"),  # the smallest of equally frequent ones
+        F.avg("hr").alias("mean_hr"),
+        *[f(s).alias(f"{s}_{name}") for s in SENSORS for name, f in (("mean", F.avg), ("sd", F.stddev_samp))],
+    )
+
+
+def sensor_window_features(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
+    """The whole feature job: five-second windows of every recording, the usual
+    input for telling activities apart. Writes the quarantine."""
+    out = out or JobOutput(spark, "sensor_window_features")
+    columns = [TIME, "activityId", "hr", *[f"{s}_accel1{axis}" for s in SENSORS for axis in "XYZ"]]
+    return window_features(_ingest(out, read_table(spark, data_dir, "sensor_lines", source), columns).rows)
+
+
+def heart_rate_by_activity(filled: DataFrame, names: DataFrame) -> DataFrame:
+    """Heart rates per activity from rows with their own (``hr``) and their
+    filled one (``filled_hr``)."""
+    per_code = filled.groupBy(F.col("activityId").alias("activity_id")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("hr").alias("n_measured"),
+        F.count("filled_hr").alias("n_filled"),
+        F.avg("filled_hr").alias("mean_hr"),
+        F.min("filled_hr").alias("min_hr"),
+        F.max("filled_hr").alias("max_hr"),
+    )
+    named = per_code.join(names, "activity_id", "left")
+    return named.select("activity_id", "activity_name", "n_rows", "n_measured", "n_filled", "mean_hr", "min_hr", "max_hr")
+
+
+def sensor_activity_heart_rate(spark: SparkSession, data_dir: str, out: JobOutput | None = None, source: DataFrame | None = None) -> DataFrame:
+    """The whole heart-rate job: carry each reading forward over the lines
+    without one, and report the heart rate of every activity. Writes the
+    quarantine and the ``filled_rows``."""
+    out = out or JobOutput(spark, "sensor_activity_heart_rate")
+    rows = _ingest(out, read_table(spark, data_dir, "sensor_lines", source), ["activityId", "hr"]).rows
+    filled = out.write("filled_rows", carried_forward(rows, "file_name", "line_no", "hr", "filled_hr"))
+    return heart_rate_by_activity(filled, activity_names(spark, data_dir))

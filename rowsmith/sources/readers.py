@@ -7,9 +7,12 @@ into tasks and prunes columns; none reads a file on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rowsmith.functions.columns import DECIMAL_RE, strip_ws
 from rowsmith.operators.ordering import with_row_index
@@ -33,21 +36,47 @@ def count_files(df: DataFrame) -> int:
     return len(df.inputFiles())
 
 
-def read_csv_inferred(spark: SparkSession, path: str | list[str], null_value: str = "?") -> DataFrame:
-    """CSV with a header, ``null_value`` read as null, types inferred."""
-    return spark.read.csv(path, header=True, nullValue=null_value, inferSchema=True)
-
-
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """Headerless CSV with every column as text (``_c0``, ``_c1``, ...)."""
     return spark.read.csv(path, header=False)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV with a header, bound to ``schema`` by column name (not by
-    position) and cast to its types."""
-    raw = spark.read.csv(path, header=True)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def read_csv_files(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Many CSV files as one table with the columns of ``schema``.
+
+    ``paths`` are files, folders or patterns. Each file's first line names its
+    fields, so columns may come in any order; one that a file lacks is null, and
+    others are left out. Texts come back exactly, line breaks in quotes included;
+    an empty field is null, and a quoted empty one is empty text.
+
+    Two columns are added: ``file_name``, and ``malformed``, the text of a line
+    that has another number of fields than its header, or a value that isn't of
+    its column's type. Such a line has no values.
+
+    As texts may hold line breaks, one task reads a file from start to end:
+    deliver large tables as many files.
+    """
+    # What the parser gives for an empty field must differ from empty text.
+    options = {"header": True, "multiLine": True, "escape": '"', "columnPruning": False, "nullValue": "\0null\0"}
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path")
+    same: dict[tuple[str, ...], list[str]] = {}
+    for r in found.orderBy("path").collect():
+        same.setdefault(tuple(spark.read.options(**options).csv(r.path).columns), []).append(r.path)
+    tables = []
+    for names, files in same.items():
+        # Fields are read by position under names that can't clash.
+        fields = StructType([StructField(f"_f{i}", StringType()) for i in range(len(names))] + [StructField("_bad", StringType())])
+        raw = spark.read.options(columnNameOfCorruptRecord="_bad", **options).schema(fields).csv(files)
+        text = {n: F.col(f"_f{i}") for i, n in enumerate(names)}
+        values = {f.name: text[f.name].try_cast(f.dataType) if f.name in text else F.lit(None).cast(f.dataType) for f in schema}
+        wrong = [text[n].isNotNull() & v.isNull() for n, v in values.items() if n in text]
+        line = F.when(reduce(or_, wrong, F.lit(False)), F.to_csv(F.struct(*text.values())))
+        tables.append(
+            raw.select(F.col("_metadata.file_name").alias("file_name"), F.coalesce("_bad", line).alias("malformed"), "*").select(
+                *[F.when(F.col("malformed").isNull(), v).alias(n) for n, v in values.items()], "file_name", "malformed"
+            )
+        )
+    return reduce(DataFrame.unionByName, tables)
 
 
 def read_labeled_csv(lines: DataFrame) -> DataFrame:

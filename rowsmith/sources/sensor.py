@@ -39,6 +39,8 @@ VALUE_COLUMNS = [name for _, name in KEPT]  # 41: activityId, hr and 39 channels
 CHANNEL_COLUMNS = VALUE_COLUMNS[2:]
 NON_LABEL_COLUMNS = VALUE_COLUMNS[1:]  # hr and the 39 channels
 
+TIME = "timestamp"
+
 KEY = ["file_name", "line_no"]
 
 _TOKEN = rf"(?:{DECIMAL_RE}|[nN][aA][nN])"
@@ -72,20 +74,20 @@ def _shaped(lines: DataFrame) -> DataFrame:
 
 
 def _typed(shaped: DataFrame, keep: list[str]) -> DataFrame:
-    """The 41 typed columns, read from the token array. The array is null
+    """The 41 typed columns and the time, read from the token array. The array is null
     on invalid lines, so every column is null there without a per-column
     guard, and each column stays a small expression."""
     toks = shaped.select(*keep, F.when(F.col("is_valid"), F.split(F.col("_t"), " ")).alias("_tk"))
     tk = F.col("_tk")
     cols = [tk.getItem(1).cast("double").cast("int").alias("activityId")]
-    for pos, name in KEPT[1:]:
+    for pos, name in [*KEPT[1:], (0, TIME)]:
         cols.append(_reading(tk.getItem(pos)).alias(name))
     return toks.select(*keep, *cols)
 
 
 def tag_sensor_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``is_valid`` and the 41 typed columns (null when the
-    line is invalid)."""
+    """Every line with ``is_valid``, the 41 typed columns and the ``timestamp``
+    (null when the line is invalid)."""
     return _typed(_shaped(lines), ["file_name", "line_no", "value", "is_valid"])
 
 
@@ -96,7 +98,7 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     delivered twice counts once. Downstream column pruning reaches through
     the de-duplication, so a query that needs three columns shuffles three.
     """
-    return _typed(_shaped(lines).where("is_valid"), KEY).dropDuplicates(KEY)
+    return _typed(_shaped(lines).where("is_valid"), KEY).drop(TIME).dropDuplicates(KEY)
 
 
 def sensor_quarantine(lines: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop) and files.getFileStatus(hadoop).isDirectory()
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, source: DataFrame | None = None) -> DataFrame:
+    """Table ``name`` of ``data_dir``, or ``source`` in its place."""
+    return spark.read.parquet(table_path(data_dir, name)) if source is None else source
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -22,11 +22,52 @@ Exactly-once results:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.functions.columns import nested_text, one_item_sets, positive_int_tokens
 from rowsmith.operators.patterns import pattern_key
+from rowsmith.sources.tables import is_folder
+
+
+class RunningStream:
+    """A started stream job. It runs until it is stopped, or, without an
+    interval, until it has read all that there is."""
+
+    def __init__(self, query: StreamingQuery, read: Callable[[], DataFrame]):
+        self.query = query
+        #: The job's result from all batches that are committed so far.
+        self.result = read
+
+    def progress(self) -> list[dict]:
+        """The latest batches, oldest first: ``batch``, ``rows`` read, ``seconds``
+        taken, and ``remembered``, the message ids held to detect redelivery."""
+        return [
+            {
+                "batch": p["batchId"],
+                "rows": p["numInputRows"],
+                "seconds": p["batchDuration"] / 1000,
+                "remembered": sum(s["numRowsTotal"] for s in p["stateOperators"]),
+            }
+            for p in self.query.recentProgress
+        ]
+
+    def catch_up(self) -> None:
+        """Wait until everything that has arrived by now is processed."""
+        self.query.processAllAvailable()
+
+    def stop(self) -> None:
+        """End the job. Started again with the same folder, it goes on from here."""
+        self.query.stop()
+
+    def finish(self) -> DataFrame:
+        """Wait for the end of a job without an interval, and give its result."""
+        self.query.awaitTermination()
+        return self.result()
+
 
 def with_verdict(messages: DataFrame) -> DataFrame:
     """Adds ``items`` (null unless valid) and ``is_valid``."""
@@ -53,6 +94,13 @@ def write_stream(df: DataFrame, path: str, checkpoint: str, processing_time: str
     return _trigger(writer, processing_time).start(path)
 
 
+def read_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All that ``write_stream`` has committed to a table."""
+    if not is_folder(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def for_each_batch(df: DataFrame, handler, checkpoint: str, processing_time: str | None = None):
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return _trigger(writer, processing_time).start()

@@ -33,6 +33,8 @@ def test_approximate_levels_are_exact_when_few(spark):
     df = spark.range(50_000).selectExpr("string(id % 100) few", "string(id) many", "string(null) none")
     got = {r.column_name: r.n_levels_approx for r in approx_levels(df).collect()}
     assert got.keys() == {"few", "many"} and got["few"] == 100 and abs(got["many"] - 50_000) < 2500
+    empty = spark.createDataFrame([("", ""), ("a", ""), ("b", None)], "some string, blank string")
+    assert sorted(map(tuple, approx_levels(empty).collect())) == [("blank", 1), ("some", 3)]
 
 
 @pytest.mark.parametrize("block", [1 << 20, 3])

@@ -5,28 +5,33 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from rowsmith.sources import readers
 
 
-def test_csv_round_trips(spark):
-    folder = tempfile.mkdtemp(prefix="readers-", dir="/tmp")
-    with open(f"{folder}/a.csv", "w") as fh:
-        fh.write("score,name\n1.0,x\n0.5,y\n?,z\n0.0,x\n")
-    inferred = readers.read_csv_inferred(spark, f"{folder}/a.csv")
-    assert sorted(inferred.columns) == ["name", "score"]
-    assert sorted((r.score is None) for r in inferred.collect()) == [False, False, False, True]
-    typed = readers.read_csv_typed(
-        spark, f"{folder}/a.csv", StructType([StructField("name", StringType()), StructField("score", DoubleType())])
-    )
-    assert typed.columns == ["name", "score"]
-    assert typed.where("name = 'y'").collect()[0].score == 0.5
-    raw = readers.read_csv_raw(spark, f"{folder}/a.csv")
-    assert raw.count() == 5
-    assert readers.count_files(raw) == 1
-    counts = [(r.value, r.cnt) for r in readers.sql_group_count(typed, "name").collect()]
-    assert counts == [("x", 2), ("y", 1), ("z", 1)]
+def test_raw_csv_and_group_count(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("score,name\n1.0,x\n0.5,y\n0.0,x\n")
+    raw = readers.read_csv_raw(spark, f"{tmp_path}/a.csv")
+    assert raw.count() == 4 and readers.count_files(raw) == 1
+    counts = [(r.value, r.cnt) for r in readers.sql_group_count(raw, "_c1").collect()]
+    assert counts == [("x", 2), ("name", 1), ("y", 1)]
+
+
+def test_csv_files_with_different_columns_are_one_table(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,name,score\n1," a, ""b""\nc ",1.5\n2,"",\n3,,2\ncut,short\nx,y,1\n')
+    (tmp_path / "b.csv").write_text("score,other,id\n7,z,4\nNaN,,5\n1,2,3,4\n")
+    (tmp_path / "c.csv").write_text("id,name,score\n")
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType()), StructField("score", DoubleType())])
+    for paths in ([str(tmp_path)], [f"{tmp_path}/b.csv", f"{tmp_path}/a.csv", f"{tmp_path}/c.csv"]):
+        got = readers.read_csv_files(spark, paths, schema)
+        assert got.columns == ["id", "name", "score", "file_name", "malformed"]
+        rows = got.collect()
+        good = sorted((r.id, r.name, str(r.score), r.file_name) for r in rows if r.malformed is None)
+        assert good == [(1, ' a, "b"\nc ', "1.5", "a.csv"), (2, "", "None", "a.csv"), (3, None, "2.0", "a.csv"), (4, None, "7.0", "b.csv"), (5, None, "nan", "b.csv")]
+        bad = sorted((r.file_name, r.malformed) for r in rows if r.malformed is not None)
+        assert bad == [("a.csv", "cut,short"), ("a.csv", "x,y,1"), ("b.csv", "1,2,3,4")]
+        assert got.where("malformed is null").select("id").count() == 5
 
 
 def test_lines_and_labeled(spark):

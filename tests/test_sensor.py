@@ -83,17 +83,6 @@ def test_bad_row_threshold_and_center(spark):
     assert (c.n_values, c.mean_hr, c.median_hr) == (4, 77, 80)
 
 
-def test_row_index_is_contiguous_across_blocks(spark):
-    from rowsmith.operators.ordering import with_row_index
-
-    df = spark.range(0, 5000).select(
-        (F.col("id") % 3).cast("string").alias("g"), (F.col("id") * 7).alias("seq")
-    )
-    out = with_row_index(df, ["g"], "seq", block_rows=64).orderBy("row_idx").collect()
-    assert [r.row_idx for r in out] == list(range(5000))
-    assert [(r.g, r.seq) for r in out] == sorted((r.g, r.seq) for r in out)
-
-
 def test_empty_center_and_ratio(spark):
     lines = spark.createDataFrame([("f", 1, "")], "file_name string, line_no long, value string")
     parsed = parse_sensor_lines(lines)

@@ -67,3 +67,53 @@ def test_hours_of_a_stream(spark, tmp_path):
 
 def test_inventory_matches_sql(spark, duck, sf_dir):
     check_against_sql(inventory.file_line_inventory(spark, sf_dir), duck, inventory.FILE_LINE_INVENTORY_SQL)
+
+
+def add_messages(spark, folder, rows):
+    """Made-up messages (id, time of 2026-03-02, text) as one more file."""
+    frame = spark.createDataFrame(rows, "message_id long, at string, value string")
+    frame.selectExpr("message_id", "timestamp('2026-03-02 ' || at) arrived_at", "value").coalesce(1).write.mode("append").parquet(folder)
+
+
+def message_stream(spark, folder):
+    schema = "message_id long, arrived_at timestamp, value string"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def test_old_message_ids_are_forgotten(spark, tmp_path):
+    folder = f"{tmp_path}/lines"
+    add_messages(spark, folder, [(1, "10:00:00", "1"), (2, "10:10:00", "2")])
+    add_messages(spark, folder, [(1, "10:00:00", "1"), (3, "13:00:00", "3")])  # delivered again in time
+    add_messages(spark, folder, [(3, "13:00:00", "3"), (4, "13:05:00", "4")])
+    remembered = {}
+    for horizon in (None, "1 hour"):
+        out = JobOutput(spark, "x", root=f"{tmp_path}/{horizon}")
+        job = stream.start_line_intake(spark, "", out=out, source=message_stream(spark, folder), dedupe_horizon=horizon)
+        assert sorted(r.message_id for r in job.finish().collect()) == [1, 2, 3, 4]
+        remembered[horizon] = job.progress()[-1]["remembered"]
+    assert remembered == {None: 4, "1 hour": 2}
+
+
+def test_a_job_runs_until_it_is_stopped_and_resumes(spark, tmp_path):
+    folder, out = f"{tmp_path}/lines", JobOutput(spark, "x", root=f"{tmp_path}/out")
+    add_messages(spark, folder, [(1, "10:00:00", "5 4 4"), (2, "10:59:59", "4 5"), (3, "11:00:00", "x")])
+
+    def started():
+        source = message_stream(spark, folder)
+        return stream.start_hourly_top_pages(spark, "", processing_time="200 milliseconds", out=out, source=source)
+
+    def top(job):
+        job.catch_up()
+        return [tuple(r) for r in job.result().orderBy("hour_start", "rank").selectExpr("hour(hour_start)", "rank", "page", "n_visits").collect()]
+
+    job = started()
+    assert top(job) == [(10, 1, 4, 2), (10, 2, 5, 2)]
+    add_messages(spark, folder, [(4, "11:00:00", "9"), (2, "10:59:59", "4 5")])
+    assert top(job) == [(10, 1, 4, 2), (10, 2, 5, 2), (11, 1, 9, 1)]
+    assert job.query.isActive and sum(p["rows"] for p in job.progress()) == 5
+    job.stop()
+    assert not job.query.isActive
+    add_messages(spark, folder, [(5, "10:30:00", "5 6 7 8")])  # late, while the job is down
+    job = started()
+    assert top(job) == [(10, 1, 5, 3), (10, 2, 4, 2), (10, 3, 6, 1), (11, 1, 9, 1)]
+    job.stop()
