@@ -7,6 +7,8 @@ Each query takes ``(spark, data_dir)``; ``data_dir`` holds
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,16 +125,13 @@ def click_pattern_mining(spark: SparkSession, data_dir: str, out: JobOutput | No
     model = P.fit_itemsets(P.to_baskets(v), "basket", ITEMSET_SUPPORT, RULE_CONFIDENCE)
     out.write("frequent_itemsets", P.frequent_itemsets(model))
     rules = out.write("association_rules", P.association_rules(model))
-    out.write(
-        "rule_counts",
-        rules.agg(
-            F.count_if(F.col("consequent") == F.array(F.lit(FRONT_PAGE))).alias("front_page_rules"),
-            F.count_if(
-                (F.col("consequent") == F.array(F.lit(FRONT_PAGE))) & F.array_contains("antecedent", SECOND_ITEM)
-            ).alias("front_page_rules_with_item2"),
-            F.count_if(F.array_contains("antecedent", ANTECEDENT_ITEM)).alias("rules_with_item7"),
-        ),
-    )
+    front = P.rules_predicting(rules, FRONT_PAGE)
+    counts = [
+        P.count_rows(front, "front_page_rules"),
+        P.count_rows(P.rules_from(front, SECOND_ITEM), "front_page_rules_with_item2"),
+        P.count_rows(P.rules_from(rules, ANTECEDENT_ITEM), "rules_with_item7"),
+    ]
+    out.write("rule_counts", reduce(DataFrame.crossJoin, counts))  # one row each
     stored = out.write("sequence_patterns", mined_sequences(v))
     return P.format_patterns(stored)
 

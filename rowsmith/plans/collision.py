@@ -110,7 +110,7 @@ def collision_csv_parse(spark: SparkSession, data_dir: str, out: JobOutput | Non
 
 def _ingest(out: JobOutput, lines: DataFrame):
     # Copies are identical lines: drop them before parsing.
-    tagged = tag_collision_lines(lines.dropDuplicates(KEY))
+    tagged = tag_collision_lines(lines.select(*KEY, "value").distinct())
     status = F.when(F.col("is_valid"), F.lit(VALID)).otherwise(F.lit(INVALID))
     ing = ingest(out, "collision_rows", tagged, status, KEY, ["label", "features"])
     out.write("quarantine", ing.quarantine)

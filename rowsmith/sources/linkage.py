@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.columns import DECIMAL_RE, INTEGER_RE, is_blank, strip_ws
+from rowsmith.session import stored
 
 KEY = ["file_name", "line_no"]
 
@@ -57,9 +58,6 @@ def _typed(text: Column, kind: str) -> tuple[Column, Column]:
     return F.coalesce(ok, F.lit(False)), val
 
 
-BLOCK_LINES = 1 << 20
-
-
 def headers(lines: DataFrame) -> DataFrame:
     """``file_name, _names``: each file's header fields, unquoted."""
     return lines.where(F.col("line_no") == 1).select(
@@ -70,11 +68,10 @@ def headers(lines: DataFrame) -> DataFrame:
 def tag_linkage_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``kind`` ('header', 'blank', 'valid', 'invalid') and
     the twelve typed fields (null unless valid)."""
-    # Each file's header goes to every block of its lines, so that no join key
-    # holds a whole file.
-    block = F.floor(F.col("line_no") / BLOCK_LINES)
-    blocks = lines.select("file_name", block.alias("_block")).distinct().join(headers(lines), "file_name")
-    data = lines.withColumn("_block", block).join(blocks, ["file_name", "_block"], "left").select(
+    # Stored first, so that Spark knows how small the headers are and sends them
+    # to the lines instead of shuffling all lines by file.
+    names = stored(headers(lines), "linkage_headers")
+    data = lines.join(names, "file_name", "left").select(
         *KEY,
         "value",
         "_names",

@@ -72,9 +72,15 @@ def test_loan_shares_add_up(spark, small_dir):
     assert sum(r.n_loans for r in rows) == loans.loans(spark, small_dir).count()
 
 
-def test_headers_reach_every_block(spark, monkeypatch):
-    monkeypatch.setattr(linkage, "BLOCK_LINES", 2)
+def test_lines_are_not_shuffled_to_their_headers(spark):
     names = ",".join(f'"{n}"' for n, _ in linkage.FIELDS)
     rows = [("f", 1, names)] + [("f", i, "1,2,1,?,1,?,1,1,1,1,1,TRUE") for i in range(2, 9)]
     lines = spark.createDataFrame(rows, "file_name string, line_no long, value string")
-    assert linkage.parse_linkage_lines(lines).count() == 7
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        parsed = linkage.parse_linkage_lines(lines)
+        assert parsed.count() == 7
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
