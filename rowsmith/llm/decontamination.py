@@ -127,7 +127,8 @@ def find_test_passages(
     Returns one row per input row: ``doc``, ``n_words``, ``spans`` (word
     positions ``start`` to before ``stop``, merged) and ``items`` (ids, as
     sorted strings, of the items with phrases in the document). Null texts
-    have no words; an item without words has no phrase.
+    have no words; an item without words has no phrase; one without an id is
+    named by an empty string.
     """
     rows = keyed_text(docs, id_col, text_col)
     kind = rows.schema["doc"].dataType.simpleString()
@@ -157,7 +158,7 @@ def find_test_passages(
         keyed = rows.select("doc", row_key()["h"].alias("h"), "text")
         return keyed.mapInArrow(run, f"doc {kind}, h long, n_words long, spans array<struct<start:int,stop:int>>, items array<string>")
 
-    texts = items.select(F.col(item_col).cast("string"), F.coalesce(F.col(item_text_col), F.lit("")))
+    texts = items.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), F.coalesce(F.col(item_text_col), F.lit("")))
     parts = [searched(Phrases(block, phrase_words)) for block in _blocks(texts)] or [searched(Phrases([], phrase_words))]
     if len(parts) == 1:
         return parts[0].drop("h")

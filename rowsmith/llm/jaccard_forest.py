@@ -1,10 +1,12 @@
 """Near-duplicate documents: a join on the Jaccard similarity of word n-grams.
 
-Each document's n-grams get a MinHash signature for every tree (band);
-documents that share a signature's prefix are candidates. All prefixes have one
-length, the longest at which a pair at the similarity threshold is found with
-the target recall. Where one value is too long, there are more trees. Groups of
-candidates are then compared exactly, in blocks, on their whole n-gram sets.
+Each document's n-grams get a MinHash signature for every tree of a forest. A
+tree is a prefix trie, kept as the sorted list of its signatures: those below
+one inner node stand side by side. Matched prefixes are shortened from the whole
+signature, level by level, until a pair at the similarity threshold is found
+with the target recall; where one value is still too long, there are more trees.
+Groups of candidates are then compared exactly, in blocks, on their whole n-gram
+sets.
 
 Documents with the same set are one node, so copies cost nothing extra. Links
 are counted where they are found and never written out pair by pair.
@@ -61,18 +63,57 @@ def tree_count(trees: int, similarity: float, recall: float) -> int:
     return trees
 
 
-def prefixes(grams: np.ndarray, trees: int, depth: int) -> np.ndarray:
-    """For each tree a 64-bit name of the signature's first ``depth`` values."""
-    rng = np.random.default_rng(11)
-    salts = rng.integers(0, 1 << 63, trees * DEPTH, np.uint64).reshape(trees, DEPTH)[:, :depth].ravel()
+def signatures(grams: np.ndarray, trees: int) -> list[bytes]:
+    """For each tree its number and ``DEPTH`` MinHash values, as 16-bit numbers
+    whose bytes sort as they do."""
+    salts = np.random.default_rng(11).integers(0, 1 << 63, trees * DEPTH, np.uint64)
     least = np.full(len(salts), np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(grams), 512):
         least = np.minimum(least, ((grams[i : i + 512, None] ^ salts) * MIX).min(axis=0))
-    out = np.arange(trees, dtype=np.uint64)
-    for column in least.reshape(trees, depth).T:
-        out = (out ^ column) * MIX
-        out ^= out >> np.uint64(31)
-    return out
+    values = np.empty((trees, DEPTH + 1), ">u2")
+    values[:, 0] = np.arange(trees)
+    values[:, 1:] = (least * MIX >> np.uint64(48)).reshape(trees, DEPTH)
+    return [row.tobytes() for row in values]
+
+
+def trie_links(entries: DataFrame, level: int) -> DataFrame:
+    """Pairs ``a, b`` that connect all nodes which share a prefix of ``level``
+    values in some tree. ``entries`` has ``signature`` and ``node``.
+
+    The sorted signatures of all trees are dealt out in ranges of about equal
+    size, so a prefix that many nodes share is spread over several tasks. Each
+    links the nodes of a prefix to the first one there. The few prefixes that a
+    range begins or ends with may go on in the next one and are linked after.
+    """
+    width = 2 * (level + 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(a: list, b: list, prefix: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in (a, b, prefix)], ["a", "b", "prefix"])
+
+        last, head = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            prefixes = [s[:width] for s in batch.column(0).to_pylist()]
+            near, first = [], []
+            for prefix, node in zip(prefixes, batch.column(1).to_pylist()):
+                if prefix != last:
+                    if last is None:
+                        yield rows([node], [node], [prefix])
+                    last, head = prefix, node
+                elif node != head:
+                    near.append(node)
+                    first.append(head)
+            yield rows(near, first, [None] * len(near))
+        if last is not None:
+            yield rows([head], [head], [last])
+
+    ordered = entries.select("signature", "node").repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
+    found = stored(ordered.mapInArrow(run, "a binary, b binary, prefix binary"))
+    ends = found.where("prefix is not null").select("a", "prefix")
+    first = stored(ends.groupBy("prefix").agg(F.min("a").alias("b")))
+    return found.where("prefix is null").select("a", "b").union(ends.join(first, "prefix").select("a", "b"))
 
 
 def _overlap(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -141,7 +182,7 @@ def near_duplicates(
     """
     rows = keyed_text(docs, id_col, text_col)
     trees = tree_count(TREES, similarity, recall)
-    depth = prefix_length(trees, DEPTH, similarity, recall)
+    level = prefix_length(trees, DEPTH, similarity, recall)
     kind = rows.schema["doc"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,27 +191,26 @@ def near_duplicates(
             for text in batch.column(2):
                 grams = ngrams(text.as_py())
                 nodes.append(hashlib.md5(grams.tobytes()).digest() if len(grams) else None)
-                keys.append(prefixes(grams, trees, depth).view(np.int64) if len(grams) else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(nodes, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["doc", "h", "node", "keys"])
+                keys.append(signatures(grams, trees) if len(grams) else None)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(nodes, pa.binary()), pa.array(keys, pa.list_(pa.binary()))], ["doc", "h", "node", "keys"])
 
-    signed = rows.select("doc", row_key()["h"].alias("h"), "text").mapInArrow(sign, f"doc {kind}, h long, node binary, keys array<long>")
+    signed = rows.select("doc", row_key()["h"].alias("h"), "text").mapInArrow(sign, f"doc {kind}, h long, node binary, keys array<binary>")
     signed = stored(signed).select(F.struct("doc", "h").alias("key"), "node", "keys").dropDuplicates(["key"])
     nodes = signed.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"), F.min(F.struct("key", "keys")).alias("one"))
     nodes = stored(nodes.select("node", "copies", "one.key", "one.keys"))
 
-    # Each node that shares a prefix is tied to the least node that has it.
-    shared = nodes.select("node", F.explode("keys").alias("prefix"))
-    least = shared.groupBy("prefix").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(shared.join(least, "prefix").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    groups = connected_components(trie_links(nodes.select("node", F.explode("keys").alias("signature")), level))
 
     members = groups.join(nodes.select("node", "copies", "key"), "node")
     texts = rows.select(row_key().alias("key"), "text").dropDuplicates(["key"])
     texts = members.join(texts, "key").select("root", "node", "copies", "text")
     texts = stored(texts)
-    # A large group is dealt into parts, and each two parts meet in one block.
+    # A large group is dealt into parts, and each two parts meet in one block. An
+    # aggregate that is stored first lets Spark split the join at a large group.
     parts = texts.groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum(F.length("text")) / BLOCK_CHARS)).cast("int").alias("parts")
     )
+    parts = stored(parts)
     tasks = max(1, texts.count() // BLOCK_DOCS)
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     dealt = (
@@ -200,7 +240,7 @@ def near_duplicates(
     named = nodes.join(counts, "node", "left").join(classes, "node", "left").select(
         "node", "copies", "key", F.coalesce("root", "node").alias("root"), F.coalesce("n", F.lit(0)).alias("n")
     )
-    first = named.groupBy("root").agg(F.min("key").alias("first"))
+    first = stored(named.groupBy("root").agg(F.min("key").alias("first")))
     named = named.join(first, "root").select("node", "first", (F.col("n") + F.col("copies") - 1).alias("n_links"))
     return signed.select("key", "node").join(named, "node", "left").select(
         F.col("key.doc").alias("doc"),

@@ -23,8 +23,9 @@ from rowsmith.llm.documents import keyed_text, table
 UNKNOWN = "und"
 FEATURE_BITS = 15
 #: The model is fitted on about this many labelled documents, chosen by a hash
-#: of their ids; document frequencies come from all of them.
-TRAIN_DOCS = 3000
+#: of their ids; document frequencies come from all of them. Of a language too
+#: rare for this there are about RARE_DOCS more, or all that it has.
+TRAIN_DOCS, RARE_DOCS = 3000, 100
 EPOCHS, RATE, SMOOTHING, L1, L2 = 3, 0.5, 1.0, 0.01, 0.01
 
 
@@ -129,8 +130,10 @@ def train(labelled: DataFrame) -> LanguageModel:
         seen[feature] = n
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
 
-    step = max(1, -(-rows.count() // TRAIN_DOCS))
-    sample = rows.where(F.pmod(F.xxhash64("doc"), F.lit(step)) == 0).select("text", "lang")
+    sizes = dict(map(tuple, rows.groupBy("lang").count().collect()))  # a model is no smaller than this
+    step = max(1, -(-sum(sizes.values()) // TRAIN_DOCS))
+    rare = [F.when(F.col("lang") == lang, -(-n // RARE_DOCS)) for lang, n in sizes.items() if n < RARE_DOCS * step]
+    sample = rows.where(F.pmod(F.xxhash64("doc"), F.coalesce(*rare, F.lit(step))) == 0).select("text", "lang")
     found = sorted(map(tuple, sample.mapInArrow(examples, "lang string, at binary, n binary").collect()))
     languages = sorted({lang for lang, _, _ in found})
     made = []

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.documents import SPACES, row_key, table
+from rowsmith.llm.documents import SPACES, row_key, stored, table
 
 WINDOW_LINES = 3
 #: Fewer lines with more words than this are a window. As some languages write
@@ -53,15 +53,16 @@ def remove_repeated_windows(
         digest = lambda i: F.unhex(F.md5(F.array_join(F.slice("lines", i, size), "\n")))
         return F.transform(found, lambda i: F.struct((i - 1).alias("line"), F.lit(size).alias("size"), digest(i).alias("hash")))
 
-    windows = parts.select("key", F.inline(F.concat(*map(starts, range(1, window + 1)))))
-    # One row per repeated window; copies are combined before the shuffle.
+    windows = stored(parts.select("key", F.inline(F.concat(*map(starts, range(1, window + 1))))))
+    # One row per repeated window; copies are combined before the shuffle. It is
+    # stored, so that Spark can split the join at a very common window.
     first = (
         windows.groupBy("hash")
         .agg(F.count("*").alias("n"), F.min(F.struct("key", "line")).alias("first"))
         .where("n > 1")
         .select("hash", "first")
     )
-    later = windows.join(first, "hash").where(F.struct("key", "line") != F.col("first"))
+    later = windows.join(stored(first), "hash").where(F.struct("key", "line") != F.col("first"))
     covered = later.groupBy("key").agg(F.collect_set(F.struct("line", "size")).alias("starts"))
     rows = rows.dropDuplicates(["key"]).join(covered, "key", "left")
     spread = F.transform("starts", lambda s: F.sequence(s["line"], s["line"] + s["size"] - 1))

@@ -29,6 +29,14 @@ def test_language_of_odd_rows(spark):
     assert language_id.identify(empty.select("text", "doc_id"), language_id.train_on_documents(empty)).count() == 0
 
 
+def test_a_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAIN_DOCS", 100)
+    # Made-up sentences; one in 200 is in the second language.
+    rows = [(i, "der hund lag auf dem tisch" if i % 200 == 0 else f"the cat {i} sat on the mat", "de" if i % 200 == 0 else "en") for i in range(6000)]
+    model = language_id.train(spark.createDataFrame(rows, "doc long, text string, lang string"))
+    assert model.languages == ["de", "en"] and model.predict("der hund auf dem tisch")[0] == "de"
+
+
 def test_quality_ranks_held_out_labels(spark, sf_dir):
     rows = {r.doc_id: r for r in quality.quality_report(spark, sf_dir).collect()}
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf_dir}/labels.parquet").collect()}

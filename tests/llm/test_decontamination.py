@@ -66,3 +66,9 @@ def test_short_items_many_blocks_and_odd_rows(spark, monkeypatch):
         assert sorted(r.doc for r in found) == sorted(i for i, _ in docs + repeated)
     assert find_test_passages(frame.limit(0), tests).count() == 0
     assert all(not r.spans for r in find_test_passages(frame, tests.limit(0)).collect())
+
+
+def test_an_item_without_an_id_is_named_by_an_empty_string(spark):
+    docs = spark.createDataFrame([(1, "x a b c y")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "a b c"), (7, "a b c")], "item_id long, text string")
+    assert find_test_passages(docs, items).first()["items"] == ["", "7"]

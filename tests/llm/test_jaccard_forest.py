@@ -5,7 +5,7 @@ import re
 
 from rowsmith.llm import jaccard_forest
 from rowsmith.operators.components import connected_components
-from rowsmith.llm.jaccard_forest import near_duplicate_report, near_duplicates, prefix_length, tree_count
+from rowsmith.llm.jaccard_forest import near_duplicate_report, near_duplicates, prefix_length, tree_count, trie_links
 
 
 def grams(text):
@@ -66,3 +66,36 @@ def test_components_of_a_long_chain(spark):
 def test_prefixes_shorten_until_recall_is_met():
     assert tree_count(32, 0.8, 0.999) == 32 and 1 - 0.9 ** tree_count(32, 0.1, 0.999) >= 0.999
     assert prefix_length(32, 8, 0.8, 0.999) == 7 and prefix_length(32, 8, 0.8, 0.99999) < 7
+
+
+def test_recall_at_two_similarities(spark):
+    rng = random.Random(12)
+    rows, pairs = [], {0.5: set(), 0.8: set()}
+    for i in range(0, 600, 2):
+        words = [f"{i}w{k}" for k in range(120)]
+        cut = rng.randrange(6, 40)  # the second text shares all but its end
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:-cut] + [f"{i}x{k}" for k in range(cut)]))]
+        x, y = grams(rows[-1][1]), grams(rows[-2][1])
+        for least in pairs:
+            if len(x & y) >= least * len(x | y):
+                pairs[least].add(i)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for least, want in pairs.items():
+        got = {r.doc for r in near_duplicates(docs, similarity=least).collect() if r.n_links and r.doc % 2 == 0}
+        assert len(want) > 30 and got <= want and len(got) >= 0.99 * len(want)
+
+
+def test_a_common_prefix_is_linked_across_ranges(spark):
+    rng = random.Random(3)
+    entries = [(bytes([0, t]) + bytes(2 * 7) + rng.randbytes(2), rng.randbytes(4)) for t in range(2) for _ in range(500)]
+    entries += [(bytes([0, 5]) + rng.randbytes(16), rng.randbytes(4)) for _ in range(200)]
+    frame = spark.createDataFrame(entries, "signature binary, node binary").repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = trie_links(frame, 7)
+        roots = {bytes(r.node): bytes(r.root) for r in connected_components(links).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for t in range(2):
+        assert len({roots[n] for s, n in entries if s[1] == t}) == 1
+    assert all(roots.get(n, n) == n for s, n in entries if s[1] == 5)
