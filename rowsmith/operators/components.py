@@ -14,15 +14,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: link larger neighbours of each
     node to its smallest neighbour, then smaller ones. The number of rounds
-    grows with the logarithm of a component's length. No task ever holds the
-    neighbours of a node: only minima are grouped.
+    grows with the logarithm of a component's length. The neighbours of a
+    node are never grouped, only their minimum is.
     """
 
     def linked(pairs: DataFrame, both: bool) -> DataFrame:
         """Neighbours ``v`` of each ``u`` linked to the least of them and ``u``."""
         if both:
             pairs = pairs.union(pairs.select("v", "u"))
-        least = pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
+        # Stored, so that Spark can split the join at a node with many neighbours.
+        least = stored(pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("least")), "components")
         near = pairs.join(least, "u")
         out = near.where("v > u").select("v", "least") if both else near.select("v", "least").union(least)
         return out.toDF("u", "v").where("u > v").distinct()
