@@ -14,6 +14,7 @@ are counted where they are found and never written out pair by pair.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -33,6 +34,11 @@ BLOCK_DOCS, BLOCK_CHARS = 700, 6_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+@functools.lru_cache(1 << 18)
+def _word_hash(word: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+
+
 def ngrams(text: str, size: int = WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the word n-grams of a whole text. A
     shorter text has one n-gram, a text without words none."""
@@ -40,8 +46,7 @@ def ngrams(text: str, size: int = WORDS) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     size = min(size, len(words))
-    known = {w: int.from_bytes(hashlib.blake2b(w, digest_size=8).digest(), "little") for w in set(words)}
-    each = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    each = np.fromiter(map(_word_hash, words), np.uint64, len(words))
     out = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
         out = (out ^ each[i : i + len(out)]) * MIX
@@ -68,8 +73,8 @@ def signatures(grams: np.ndarray, trees: int) -> list[bytes]:
     whose bytes sort as they do."""
     salts = np.random.default_rng(11).integers(0, 1 << 63, trees * DEPTH, np.uint64)
     least = np.full(len(salts), np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(grams), 512):
-        least = np.minimum(least, ((grams[i : i + 512, None] ^ salts) * MIX).min(axis=0))
+    for i in range(0, len(grams), 128):
+        least = np.minimum(least, ((grams[i : i + 128, None] ^ salts) * MIX).min(axis=0))
     values = np.empty((trees, DEPTH + 1), ">u2")
     values[:, 0] = np.arange(trees)
     values[:, 1:] = (least * MIX >> np.uint64(48)).reshape(trees, DEPTH)
