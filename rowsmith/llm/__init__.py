@@ -9,5 +9,7 @@ Conventions shared by all operators:
 * A null text counts as empty, unless the operator says otherwise.
 * Results have their own columns and are keyed by the document id; other
   columns of the input are never read, so no name can clash.
-* Rows that repeat another row's id and text are the same document.
+* Operators that compare documents (exact and near-duplicates, repeated strings
+  and lines) take rows that repeat another row's id and text for one document.
+  All others treat every row as a document.
 """
