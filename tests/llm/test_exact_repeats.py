@@ -88,3 +88,18 @@ def test_exact_groups_on_many_blocks_and_odd_rows(spark, monkeypatch):
     again = exact_groups(table_of(spark, [(1, "a"), (1, "a"), (None, "a")])).collect()
     assert sorted((r.doc or 0, r.group_size) for r in again) == [(0, 2), (1, 2)]
     assert exact_groups(table_of(spark, rows).limit(0)).count() == 0
+
+
+def test_a_common_block_is_kept_once_per_batch(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        rows = [(i, "common" if i % 3 else f"own {i % 7}") for i in range(400)]
+        blocks = table_of(spark, rows).repartition(2).selectExpr("doc_id", "cast(text as binary) block")
+        shared = block_naming._shared_once(blocks)
+        batches = shared.select("batch").distinct().count()
+        assert shared.count() == 400 and batches >= 8
+        assert shared.where("block = cast('common' as binary)").count() == batches
+        got = {r.doc: (r.keep, r.group_size, r.kept, r.text_sha256) for r in exact_groups(table_of(spark, rows)).collect()}
+        assert got == plain_groups(rows)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
