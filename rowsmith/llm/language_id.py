@@ -155,8 +155,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``docs`` has the text first; its other columns are passed on. Adds
     ``lang_pred`` (``und`` for a text that is null or has no letter) and
-    ``score``, the probability of the language, 0 for ``und``.
+    ``score``, the probability of the language, 0 for ``und``. They replace
+    columns of these names. Of equally likely languages the first by name wins.
     """
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields[1:])
 

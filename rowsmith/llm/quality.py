@@ -129,8 +129,10 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
 
 def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """Score every whole text: ``docs`` has the text first, its other columns
-    are passed on, and ``score`` (0 to 1, higher is better) is added. Empty
-    and null texts score 0; without a model all others score 0.5."""
+    are passed on, and ``score`` (0 to 1, higher is better) is added; it
+    replaces a column of this name. Empty and null texts score 0; without a
+    model all others score 0.5."""
+    docs = docs.drop("score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields[1:])
 

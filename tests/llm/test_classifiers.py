@@ -25,6 +25,8 @@ def test_language_of_odd_rows(spark):
     got = {r.doc_id: r.lang_pred for r in language_id.identify(docs.select("text", "doc_id"), model).collect()}
     assert got[60] == got[61] == got[62] == "und" and got[None] == "en"
     assert all(got[i] == ("en" if i % 2 else "de") for i in range(60))
+    again = language_id.identify(docs.selectExpr("text", "doc_id", "score", "lang lang_pred"), model)
+    assert again.columns == ["doc_id", "lang_pred", "score"] and {r.lang_pred for r in again.collect()} == {"de", "en", "und"}
     empty = docs.limit(0)
     assert language_id.identify(empty.select("text", "doc_id"), language_id.train_on_documents(empty)).count() == 0
 
@@ -66,3 +68,5 @@ def test_quality_of_odd_rows(spark):
     model = quality.train(docs.fillna(""), labels)
     scores = quality.score_documents(docs.select("text", "doc"), model).collect()
     assert len(scores) == 4 and scores[0].score == scores[1].score == 0 and 0 <= scores[2].score <= 1
+    again = quality.score_documents(docs.selectExpr("text", "'old' score", "doc"), model)
+    assert again.columns == ["doc", "score"] and [r.score for r in again.collect()] == [r.score for r in scores]
