@@ -5,6 +5,10 @@ longest run of anchors in the same order is kept, and the gaps between them
 are aligned in the same way. The share of the template's words that find a
 partner is its coverage, so changed names, dates and line breaks don't matter.
 Words that tell licences apart, such as version numbers, must all be there.
+
+Short names, such as "GPLv3", can't lack a word, so they are aligned without
+gaps. They count only where the text is put under the licence: after words that
+say so, joined to another notice by "or" or "and", or alone on a line.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +24,24 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.decontamination import words_of
 from rowsmith.llm.documents import keyed_text, table
-from rowsmith.llm.license_texts import NOTICES, TELLING
+from rowsmith.llm.license_texts import GRANTS, NAMES, NOTICES, TELLING
 
 COVERAGE = 0.8
+#: Words that may stand between a grant and a name, between joined names, and
+#: after a name that is alone on a line.
+BETWEEN = frozenset(b"the a an either both of terms and conditions".split())
+JOINING = frozenset(b"or and the a an either under license licence licenses".split())
+ENDING = frozenset(b"license licence international unported generic universal".split())
+
+
+class Notice(NamedTuple):
+    license: str
+    coverage: float
+    #: The first word, and the word after the last.
+    start: int
+    stop: int
+    #: How many of its words have a partner.
+    aligned: int
 
 
 def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -111,9 +131,8 @@ class Templates:
         close = lambda j: j == 0 or at.get(j - 1) == at[j] - 1
         return all(j in at and (close(j) or not (numbered(words[j]) or words[j] == b"general")) for j in self.needed[t])
 
-    def scan(self, words: list[bytes]) -> list[tuple[str, float, int, int]]:
-        """Name, coverage, first word and word after the last of each notice.
-        Where several templates fit, the one that explains most words stays."""
+    def matches(self, words: list[bytes]) -> list[Notice]:
+        """All notices that fit a template; they may overlap."""
         if self.seeds.keys().isdisjoint(words):
             return []
         have = set(words)
@@ -140,18 +159,99 @@ class Templates:
                 own = self.own[t]
                 if covered >= self.coverage and 2 * len(own & {template[j] for _, j in near}) >= len(own) and self.complete(t, near):
                     first, done = start + near[0][0], start + near[-1][0] + 1
-                    found.append((len(near) * covered, name, covered, first, done))
-        kept: list[tuple[str, float, int, int]] = []
-        for _, name, covered, first, stop in sorted(found, key=lambda x: (-x[0], x[3], x[1])):
-            if all(stop <= a or first >= b for _, _, a, b in kept):
-                kept.append((name, covered, first, stop))
-        return sorted(kept, key=lambda x: x[2])
+                    found.append(Notice(name, covered, first, done, len(near)))
+        return found
+
+
+class Names:
+    """Short names of licences, and the words that grant them."""
+
+    def __init__(self, names: list[tuple[str, str]], grants: list[str]):
+        self.known = {tuple(words_of(text)): name for name, text in names}
+        self.grants = {tuple(words_of(text)) for text in grants}
+        self.lengths: dict[bytes, set[int]] = {}
+        for words in self.known:
+            self.lengths.setdefault(words[0], set()).add(len(words))
+
+    def matches(self, words: list[bytes]) -> list[Notice]:
+        """The longest name at each place, from left to right."""
+        found, done = [], 0
+        if self.lengths.keys().isdisjoint(words):
+            return found
+        for i in [i for i, w in enumerate(words) if w in self.lengths]:
+            for n in sorted(self.lengths[words[i]], reverse=True) if i >= done else ():
+                name = self.known.get(tuple(words[i : i + n])) if i + n <= len(words) else None
+                # In "GPL 2.9" the name doesn't end after the 2.
+                if name and not (numbered(words[i + n - 1]) and i + n < len(words) and len(words[i + n]) == 1 and words[i + n].isdigit()):
+                    found.append(Notice(name, 1.0, i, done := i + n, n))
+                    break
+        return found
+
+    def grant(self, words: list[bytes], first: int, stop: int) -> int | None:
+        """Where the words begin that grant the name at ``first``, if any do."""
+        at = first
+        while at and words[at - 1] in BETWEEN:
+            at -= 1
+        if b"terms" in words[at:first] and words[at - 1 : at] in ([b"under"], [b"to"]):
+            return at - 1
+        # "is under MIT" may go on with "supervision".
+        if is_word(words[first:stop]) and words[at - 2 : at - 1] != [b"licensed"] and words[at - 1 : at] == [b"under"]:
+            return None
+        return next((at - len(g) for g in self.grants if at >= len(g) and tuple(words[at - len(g) : at]) == g), None)
+
+
+def is_word(name: list[bytes]) -> bool:
+    """Whether a name may be a common word, as "mit" is in German."""
+    return len(name) == 1 and name[0].isalpha()
+
+
+def apart(found: list[Notice]) -> list[Notice]:
+    """Of overlapping notices, those that explain most words, in text order."""
+    kept: list[Notice] = []
+    for n in sorted(found, key=lambda n: (-n.aligned * n.coverage, n.start, n.license)):
+        if all(n.stop <= k.start or n.start >= k.stop for k in kept):
+            kept.append(n)
+    return sorted(kept, key=lambda n: n.start)
+
+
+def scan(text: str, templates: Templates, names: Names) -> list[Notice]:
+    """The notices of a whole text, in its order."""
+    words = words_of(text)
+    found, named = templates.matches(words), names.matches(words)
+    for name in named:
+        start = names.grant(words, name.start, name.stop)
+        if start is not None:
+            # A name that runs on past a notice says more: "version 3 or later".
+            found = [n for n in found if not n.start <= name.start < n.stop < name.stop]
+            found.append(name._replace(start=start, aligned=name.stop - start))
+    kept = apart(found)
+    if not named:
+        return kept
+    lines, at = {}, 0
+    if any(not is_word(words[n.start : n.stop]) for n in named):
+        for line in text.split("\n"):
+            lines[at] = at + len(words_of(line))
+            at = lines[at]
+    ends = {n.stop: n for n in kept}
+    for name in named:
+        if any(name.start < k.stop and k.start < name.stop for k in kept):
+            continue
+        before = name.start
+        while before and before not in ends and words[before - 1] in JOINING:
+            before -= 1
+        joined = before in ends and not {b"or", b"and"}.isdisjoint(words[before : name.start])
+        alone = name.stop <= lines.get(name.start, 0) and ENDING.issuperset(words[name.stop : lines[name.start]])
+        if joined or (alone and not is_word(words[name.start : name.stop])):
+            kept.append(name)
+            ends[name.stop] = name
+    return sorted(kept, key=lambda n: n.start)
 
 
 def find_licenses(
     docs: DataFrame,
     notices: list[tuple[str, str]] = NOTICES,
     coverage: float = COVERAGE,
+    names: list[tuple[str, str]] = NAMES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -160,16 +260,17 @@ def find_licenses(
     Returns one row per input row: ``doc`` and ``licenses``, an array of
     ``license``, ``coverage`` of the template, ``start`` and ``stop`` (word
     positions). It is empty for texts without notices, empty texts and nulls.
+    A text that only talks about a licence has no notice.
     """
     rows = keyed_text(docs, id_col, text_col)
     kind = rows.schema["doc"].dataType.simpleString()
     found = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("stop", pa.int32())]))
-    templates = Templates(notices, coverage)
+    templates, called = Templates(notices, coverage), Names(names, GRANTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scans = (templates.scan(words_of(t.as_py())) for t in batch.column(1))
-            out = [[{"license": n, "coverage": c, "start": a, "stop": b} for n, c, a, b in s] for s in scans]
+            scans = (scan(t.as_py(), templates, called) for t in batch.column(1))
+            out = [[{"license": n, "coverage": c, "start": a, "stop": b} for n, c, a, b, _ in s] for s in scans]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, found)], ["doc", "licenses"])
 
     return rows.mapInArrow(run, f"doc {kind}, licenses array<struct<license:string,coverage:double,start:int,stop:int>>")

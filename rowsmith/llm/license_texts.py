@@ -11,8 +11,6 @@ NOTICES: list[tuple[str, str]] = [
         "OF ANY KIND, either express or implied. See the License for the specific language governing permissions "
         "and limitations under the License.",
     ),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -119,7 +117,6 @@ NOTICES += [
     *((f"BSD-{n}-Clause", f"Licensed under the BSD {n}-Clause License.") for n in (2, 3, 4)),
     ("ISC", f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."),
     ("0BSD", f"{_ISC}."),
-    ("ISC", "Licensed under the ISC License."),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
@@ -131,7 +128,6 @@ NOTICES += [
     *((f"EPL-{v}", f"made available under the terms of the Eclipse Public License {v}") for v in ("1.0", "2.0")),
     *((f"EPL-{v}", f"Licensed under the Eclipse Public License, version {v}.") for v in ("1.0", "2.0")),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("Unlicense", "Released under the Unlicense."),
     (
         "CC0-1.0",
         "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
@@ -139,6 +135,52 @@ NOTICES += [
     ),
     ("CC0-1.0", "Licensed under CC0 1.0."),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
-    ("Zlib", "Licensed under the zlib License."),
     ("Artistic-2.0", "Licensed under the Artistic License 2.0."),
 ]
+
+#: Names by which licences are called, as ``(SPDX name, name)``. Case and marks don't count.
+NAMES: list[tuple[str, str]] = [
+    *((name, name) for name in dict.fromkeys(name for name, _ in NOTICES) if not name.startswith("LicenseRef-")),
+    *(("MIT", name) for name in ("MIT License", "MIT licence", "MIT/X11 License", "Expat License")),
+    *((f"BSD-{n}-Clause", f"{n}-Clause BSD") for n in (2, 3, 4)),
+    *((f"BSD-{n}-Clause", f"BSD {n}-Clause License") for n in (2, 3, 4)),
+    ("BSD-2-Clause", "Simplified BSD License"),
+    ("BSD-3-Clause", "New BSD License"),
+    ("BSD-3-Clause", "Modified BSD License"),
+    ("ISC", "ISC License"),
+    ("Zlib", "zlib"),
+    ("Zlib", "zlib License"),
+    ("CC0-1.0", "CC0"),
+    ("CC0-1.0", "Creative Commons Zero"),
+]
+for _id, _called, _versions in (
+    ("Apache", ("Apache", "Apache License", "Apache Software License"), ("1.1", "2.0")),
+    ("GPL", ("GPL", "GNU GPL", "GNU General Public License"), ("1.0", "2.0", "3.0")),
+    ("LGPL", ("LGPL", "GNU LGPL", "GNU Lesser General Public License"), ("2.1", "3.0")),
+    ("AGPL", ("AGPL", "GNU AGPL", "GNU Affero General Public License"), ("3.0",)),
+    ("MPL", ("MPL", "Mozilla Public License"), ("1.1", "2.0")),
+    ("EPL", ("EPL", "Eclipse Public License"), ("1.0", "2.0")),
+    ("BSL", ("Boost Software License",), ("1.0",)),
+    ("Artistic", ("Artistic License",), ("2.0",)),
+):
+    for _v in _versions:
+        _numbers = [f"{_name}{_mark}{_n}" for _name in _called for _mark in (" ", " v", "v", " version ") for _n in (_v, _v.removesuffix(".0"))]
+        NAMES += [(f"{_id}-{_v}", _name) for _name in _numbers]
+        if _id.endswith("GPL"):
+            NAMES += [(f"{_id}-{_v}-only", f"{_name} only") for _name in _numbers]
+            NAMES += [
+                (f"{_id}-{_v}-or-later", f"{_name} or {_later}")
+                for _name in _numbers
+                for _later in ("later", "newer", "any later version", "at your option any later version")
+            ]
+for _name in ("Attribution", "Attribution-ShareAlike", "Attribution-NoDerivatives", "Attribution-NonCommercial",
+              "Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-NoDerivatives"):
+    _code = "-".join({"Attribution": "BY", "ShareAlike": "SA", "NoDerivatives": "ND", "NonCommercial": "NC"}[_part] for _part in _name.split("-"))
+    NAMES += [(f"CC-{_code}-{_v}", f"Creative Commons {_name} {_v}") for _v in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+
+#: Words before a name that put a text under the licence, rather than talk about it.
+GRANTS = [
+    *(f"{_verb} under" for _verb in "licensed relicensed released distributed redistributed available published provided offered shared is are".split()),
+    "SPDX-License-Identifier",
+    "License :: OSI Approved",
+]

@@ -3,7 +3,8 @@
 import itertools
 import random
 
-from rowsmith.llm.license_scan import find_licenses, license_report, longest_increasing, patience
+from rowsmith.llm.decontamination import words_of
+from rowsmith.llm.license_scan import COVERAGE, find_licenses, license_report, longest_increasing, patience
 from rowsmith.llm.license_texts import NOTICES
 
 
@@ -62,3 +63,98 @@ def test_changed_texts_and_odd_rows(spark):
     got = {r.doc: [x.license for x in r.licenses] for r in find_licenses(docs).collect()}
     assert got == {1: ["MIT"], 2: [], 3: [], 4: [], 5: ["MIT", "MIT"], None: []}
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_a_plain_alignment_accepts_the_same_notices():
+    # Gaps without a word that is unique in both stay open, so patience may align a few words less.
+    def common(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            new = [0]
+            for j, y in enumerate(b):
+                new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
+            row = new
+        return row[-1]
+
+    rng = random.Random(4)
+    for _, notice in NOTICES:
+        words = words_of(notice)
+        for _ in range(3):
+            # A copy of the notice with a tenth of its words changed, dropped or followed by another.
+            changed = [v for w in words for v in rng.choices(([w], [b"zebra"], [], [w, b"zebra"]), (27, 1, 1, 1))[0]]
+            found, most = len(patience(changed, words)), common(changed, words)
+            assert found <= most and (found >= COVERAGE * len(words)) == (most >= COVERAGE * len(words))
+
+
+def test_notices_as_people_write_them_and_mere_mentions(spark):
+    # All sentences are made up for this test.
+    notices = {
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "SPDX-License-Identifier: 0BSD": ["0BSD"],
+        "SPDX-License-Identifier: CC0-1.0": ["CC0-1.0"],
+        "The tool is released under the Apache 2.0 license.": ["Apache-2.0"],
+        "Code: licensed under Apache v2.": ["Apache-2.0"],
+        "Licensed under the GPLv3": ["GPL-3.0"],
+        "Licensed under the GPLv2 or later.": ["GPL-2.0-or-later"],
+        "It is distributed under the GNU GPL version 2 only.": ["GPL-2.0-only"],
+        "This work is licensed under the GNU General Public License, version 3 or later.": ["GPL-3.0-or-later"],
+        "You may share it under the terms of the GNU LGPL version 2.1.": ["LGPL-2.1"],
+        "The server is available under the AGPL v3.": ["AGPL-3.0"],
+        "Creative Commons Attribution-ShareAlike 4.0 License": ["CC-BY-SA-4.0"],
+        "Photos\nCreative Commons Attribution 3.0 Unported\nby a friend": ["CC-BY-3.0"],
+        "Text is available under CC BY-SA 4.0, as always.": ["CC-BY-SA-4.0"],
+        "Licensed under the Apache License, Version 2.0 or MIT license": ["Apache-2.0", "MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "It is dual-licensed under MIT and GPL v2.": ["MIT", "GPL-2.0"],
+        "This project is under the MIT License.": ["MIT"],
+        "License :: OSI Approved :: MIT License": ["MIT"],
+        "MIT License\n\nCopyright by someone": ["MIT"],
+        "Released under the 3-clause BSD license.": ["BSD-3-Clause"],
+        "Published under the New BSD License.": ["BSD-3-Clause"],
+        "Provided under the Simplified BSD License.": ["BSD-2-Clause"],
+        "Licensed under MPL 2.0.": ["MPL-2.0"],
+        "Subject to the terms of the Mozilla Public License 1.1.": ["MPL-1.1"],
+        "Offered under the Eclipse Public License 2.0": ["EPL-2.0"],
+        "Distributed under the Boost Software License 1.0": ["BSL-1.0"],
+        "Code is released under MIT/X11 License, docs under CC BY 4.0.": ["MIT", "CC-BY-4.0"],
+        "Licensed under the ISC license": ["ISC"],
+    }
+    mentions = """The MIT License is short.
+We compared GPLv3 with Apache 2.0.
+Er kam mit dem Rad.
+mit
+The team is under MIT supervision.
+Questions about the GNU General Public License version 3 are common.
+Many companies avoid the AGPL v3 in their products.
+Lawyers explained Creative Commons Attribution 4.0 to the class.
+Is the Apache License, Version 2.0 compatible with GPLv2?
+The Mozilla Public License 2.0 was published in 2012.
+She prefers the BSD 3-Clause License over others.
+A talk on CC0 and open data
+He wrote his thesis at MIT and Harvard.
+An Apache helicopter flew under the bridge.
+The Apache 2.4 server is fast.
+An eclipse of the sun is visible in 2.0 hours.
+You need a driving license under the law.
+The boost in software sales came in version 1.0.
+Zlib is a library that packs data.
+ISC is the name of a conference.
+The GPL 2 text has seventeen pages or so.
+Is this licensed under anything?
+It was released under pressure.
+The film was released under the title Mit Liebe.
+Read the artistic license 2.0 debate in full.
+Both GPLv2 and GPLv3 were written by lawyers.
+The LGPL 2.1 differs from the LGPL 3.0.
+Attribution is a matter of good manners.
+Licensed under the GPL 2.9.
+The common rules apply to creative people 4.0 times as often.
+Our driver has a license and MIT License experience.""".split("\n")
+    texts = [*notices, *mentions]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[r.doc]: [x.license for x in r.licenses] for r in find_licenses(docs).collect()}
+    assert got == notices | dict.fromkeys(mentions, [])
+    assert len(notices) > 30 and len(mentions) > 30
