@@ -22,9 +22,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.operators.deep_forest import binned, numbered, predict_deep
 from rowsmith.operators.metrics import quality
+from rowsmith.session import stored
 
 VEC = "_fv"
+#: Forests deeper than this, on more rows than that, don't fit in the driver.
+DRIVER_DEPTH, DRIVER_ROWS = 10, 10_000
 
 
 def split_unit(key_cols: list[str], seed: int = 42) -> Column:
@@ -116,12 +120,14 @@ def grid_search(
     train: DataFrame,
     test: DataFrame,
     parallelism: int = 4,
+    driver_rows: int = DRIVER_ROWS,
 ) -> list[dict]:
     """Fit one model per grid combination (last parameter varying fastest)
     and score each on ``test`` by hard-label AUC and error.
 
     Fits run concurrently from a small thread pool, sharing one persisted
     copy of the training rows; each score is one aggregate over ``test``.
+    Deep forests on more than ``driver_rows`` rows grow on the executors.
     The winner is chosen on the same rows it is scored on, so its score is
     optimistic.
     """
@@ -130,15 +136,25 @@ def grid_search(
     data = with_vectors(train).select("label", VEC).persist(StorageLevel.MEMORY_AND_DISK)
     scored_test = with_vectors(test).select("label", VEC).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-
-        def run(idx_params):
-            idx, params = idx_params
-            model = make_estimator(**params).fit(data)
-            q = quality(model.transform(scored_test)).collect()[0]
-            return {"grid_idx": idx, **params, "auc": q["auc"], "error": q["error"]}
+        estimators = [make_estimator(**params) for params in combos]
+        deep = [isinstance(e, RandomForestClassifier) and e.getMaxDepth() > DRIVER_DEPTH for e in estimators]
+        by_bins = {}
+        if any(deep) and data.count() > driver_rows:
+            rows = numbered(data, scored_test)
+            for bins in {e.getMaxBins() for e, d in zip(estimators, deep) if d}:
+                by_bins[bins] = stored(binned(rows, VEC, bins), "forest_bins")
+
+        def run(idx):
+            estimator = estimators[idx]
+            if deep[idx] and by_bins:
+                scored = predict_deep(estimator, by_bins[estimator.getMaxBins()], VEC)
+            else:
+                scored = estimator.fit(data).transform(scored_test)
+            q = quality(scored).collect()[0]
+            return {"grid_idx": idx, **combos[idx], "auc": q["auc"], "error": q["error"]}
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, enumerate(combos)))
+            results = list(pool.map(run, range(len(combos))))
     finally:
         data.unpersist()
         scored_test.unpersist()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from rowsmith.operators import models
 from rowsmith.operators.ordering import top_rows
 from rowsmith.plans import collision, loans
 from rowsmith.plans.common import JobOutput
@@ -66,6 +68,25 @@ def test_grids_keep_their_order(spark, planted):
     assert tuple(collision.boosted_grid_best(spark, planted, grid).first()) == tuple(rows[0])
 
 
+def test_deep_forests_leave_few_nodes_in_the_driver(spark, planted, monkeypatch):
+    held, fit = [], RandomForestClassifier._fit
+
+    def counted(self, data):
+        model = fit(self, data)
+        held.append(model.totalNumNodes)
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", counted)
+    rows = collision.collision_rows(spark, planted)
+    more = rows.unionAll(rows.withColumn("features", F.transform("features", lambda x: x * 0.99)))  # above the limit for the driver
+    split = models.seeded_split(more, ["line_no"])
+    train, test = (split.where(F.col("split") == name) for name in ("train", "test"))
+    grid = {"trees": [9], "impurity": ["entropy", "gini"], "depth": [20], "bins": [20]}
+    found = models.grid_search(models.forest, grid, train, test)
+    assert [r["grid_idx"] for r in found] == [0, 1] and all(r["auc"] > 0.65 and r["error"] < 0.35 for r in found)
+    assert len(held) == 2 and max(held) < 9 * 64
+
+
 def test_ties_go_to_the_first_combination(spark):
     df = spark.createDataFrame([(2, 0.7), (0, 0.5), (1, 0.7), (3, None)], "grid_idx int, auc double")
     assert [r.grid_idx for r in top_rows(df, 4, "auc", "grid_idx").collect()] == [1, 2, 0, 3]
