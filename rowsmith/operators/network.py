@@ -35,6 +35,8 @@ from rowsmith.session import job_dir
 
 #: Numbers of the model that are averaged together.
 PART = 1 << 13
+#: Rows that are scored together: the units' outputs for them are held in memory.
+SCORED = 1 << 10
 
 
 @dataclass
@@ -88,6 +90,12 @@ def _forward(x, ws, bs, dropout=0.0, rng=None):
     return acts, masks
 
 
+def _classes(x, ws, bs) -> np.ndarray:
+    """The more probable class of each row."""
+    parts = (_forward(x[i : i + SCORED], ws, bs)[0][-1] for i in range(0, len(x), SCORED))
+    return np.concatenate([np.argmax(p, axis=1) for p in parts]).astype(np.float64)
+
+
 def _grads(x, y, ws, bs, dropout, rng):
     acts, masks = _forward(x, ws, bs, dropout, rng)
     n = x.shape[0]
@@ -287,8 +295,7 @@ def predict_network(spark: SparkSession, net: Network, df: DataFrame) -> DataFra
             if len(pdf) == 0:
                 continue
             x = ((np.stack(pdf["features"].to_numpy()).astype(np.float32) - mu) / sc).astype(np.float32)
-            acts, _ = _forward(x, params[:k], params[k:])
-            pdf["prediction"] = np.argmax(acts[-1], axis=1).astype(np.float64)
+            pdf["prediction"] = _classes(x, params[:k], params[k:])
             yield pdf
 
     return df.mapInPandas(score, out_schema)

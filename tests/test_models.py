@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from rowsmith.operators import models
+from rowsmith.operators import models, network
 from rowsmith.operators.ordering import top_rows
 from rowsmith.plans import collision, loans
 from rowsmith.plans.common import JobOutput
@@ -55,6 +56,21 @@ def test_network_job_tables(spark, planted):
     assert out.read("quarantine").count() == BAD_LINES
 
 
+def test_network_scores_few_rows_at_a_time(monkeypatch):
+    sizes, forward = [], network._forward
+
+    def counted(x, *rest):
+        sizes.append(len(x))
+        return forward(x, *rest)
+
+    weights, biases = network._init([4, 8, 2], seed=1)
+    x = np.random.default_rng(2).standard_normal((5000, 4)).astype(np.float32)
+    whole = np.argmax(forward(x, weights, biases)[0][-1], axis=1)
+    monkeypatch.setattr(network, "_forward", counted)
+    assert (network._classes(x, weights, biases) == whole).all() and 0 < whole.sum() < 5000
+    assert sum(sizes) == 5000 and max(sizes) <= 1024
+
+
 def test_grids_keep_their_order(spark, planted):
     grid = {"num_trees": [3], "impurity": ["entropy", "gini"], "max_depth": [4], "max_bins": [10, 20]}
     rows = collision.forest_grid_search(spark, planted, grid).orderBy("grid_idx").collect()
